@@ -227,3 +227,112 @@ snapshot_suppliers = _snapshot("suppliers")
 
 def snapshot_replay_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.replay_customer_history(read_listing(spark, base_dir, "customers"))
+
+
+# ----------------------------------------------------------------- data quality
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import quality
+    return _stored(spark, "check_not_null", quality.check_not_null(Warehouse(spark, base_dir).tables()))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import quality
+    return _stored(spark, "check_unique", quality.check_unique(Warehouse(spark, base_dir).tables()))
+
+
+def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import quality
+    return _stored(spark, "check_relationships", quality.check_relationships(Warehouse(spark, base_dir).tables()))
+
+
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    path = f"{new_run_dir(spark, 'checks')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_quality_checks(wh: Warehouse, report_dir: str, run_id: str, checked_at: str = RUN_TS,
+                       now: str = audits.FRESHNESS_NOW) -> DataFrame:
+    """Run every declared check on a built warehouse and append one result row
+    per check to the stored quality report; returns the whole report."""
+    from shelfwise.plans import quality
+    from shelfwise.sources.tables import read_latest, write_next
+    tables = wh.tables()
+    results = quality.quality_results(
+        run_id, checked_at, quality.check_not_null(tables), quality.check_unique(tables),
+        quality.check_relationships(tables), audits.source_freshness(wh.spark, wh.base_dir, now))
+    previous = read_latest(wh.spark, report_dir)
+    report = results if previous is None else previous.unionByName(results)
+    write_next(report, report_dir)
+    return read_latest(wh.spark, report_dir)
+
+
+def quality_report(spark: SparkSession, base_dir: str, run_id: str = "run-0001") -> DataFrame:
+    wh = Warehouse(spark, base_dir)
+    return run_quality_checks(wh, f"{wh.run_dir}/quality_report", run_id)
+
+
+def warehouse_build_all(spark: SparkSession, base_dir: str, run_id: str = "run-0001") -> DataFrame:
+    """The whole build in dependency order: bronze, silver, product history,
+    inventory, type-2 histories, star schema, the nine reports (as views) and
+    the checks. Returns one row per stored table with its row count."""
+    run_dir = new_run_dir(spark, "build")
+    bronze_dir = f"{run_dir}/bronze"
+    bronze.ingest_feeds(spark, base_dir, bronze_dir, LOADED_AT, run_id)
+    wh = Warehouse(spark, base_dir, run_dir=f"{run_dir}/tables")
+    wh.listing = lambda feed: bronze.bronze_as_listing(bronze.read_bronze(spark, bronze_dir, [feed]), feed)
+    audits.enforce_freshness(audits.source_freshness(spark, base_dir))
+    counts = []
+    for name, df in wh.tables().items():
+        counts.append((name, df.count()))
+    for feed in ("campaigns", "customers", "employees", "products", "stores", "suppliers"):
+        snap = history.snapshot_run(wh.listing(feed), feed, None, RUN_TS)
+        path = f"{run_dir}/snapshots/{feed}"
+        snap.write.parquet(path)
+        counts.append((f"snapshot_{feed}", spark.read.parquet(path).count()))
+    for name in Warehouse.REPORTS:
+        counts.append((name, wh.report(name).count()))
+    report = run_quality_checks(wh, f"{run_dir}/quality_report", run_id)
+    counts.append(("quality_report", report.count()))
+    return spark.createDataFrame(counts, "table string, row_count bigint")
+
+
+# ----------------------------------------------------------------- analytics
+def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import analytics
+    return analytics.customer_lifetime_summary(Warehouse(spark, base_dir).purchase_flags)
+
+
+def customer_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import analytics
+    contacts = (entities.contact_validation(spark, base_dir)
+                .where((F.col("entity") == "customer") & F.col("id").isNotNull()))
+    out = analytics.resolve_entities(contacts, "id")
+    return out.withColumnRenamed("id", "customer_id")
+
+
+def approx_campaign_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import analytics
+    w = Warehouse(spark, base_dir)
+    return analytics.approx_campaign_reach(w.purchase_flags, w.silver_campaigns)
+
+
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import analytics
+    return analytics.approx_order_value_quantiles(Warehouse(spark, base_dir).silver_orders)
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import analytics
+    return analytics.demand_forecast(daily_units_sold(spark, base_dir))
+
+
+def stockout_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import analytics
+    return analytics.stockout_risk_model(Warehouse(spark, base_dir).silver_inventory)
+
+
+def campaign_uplift_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.plans import analytics
+    w = Warehouse(spark, base_dir)
+    return analytics.campaign_uplift_estimate(w.purchase_flags, w.silver_campaigns)

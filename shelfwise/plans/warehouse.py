@@ -170,6 +170,20 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return df
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every checked silver and gold table by name."""
+        return {
+            "silver_customers": self.silver_customers, "silver_employees": self.silver_employees,
+            "silver_campaigns": self.silver_campaigns, "silver_products": self.silver_products,
+            "silver_stores": self.silver_stores, "silver_suppliers": self.silver_suppliers,
+            "silver_orders": self.silver_orders, "silver_order_items": self.silver_order_items,
+            "silver_product_history": self.silver_product_history,
+            "silver_inventory": self.silver_inventory, "dim_date": self.dim_date,
+            "dim_campaigns": self.dim_campaigns, "dim_products": self.dim_products,
+            "dim_stores": self.dim_stores, "dim_suppliers": self.dim_suppliers,
+            "fact_inventory": self.fact_inventory, "fact_marketing_performance": self.fact_marketing_performance,
+        }
+
     REPORTS = ("rpt_customer_engagement", "rpt_roi_by_campaign_type", "rpt_sales_impact",
                "rpt_inventory_valuation", "rpt_stock_turnover", "rpt_product_movement",
                "rpt_supplier_contribution", "rpt_supplier_concentration", "rpt_supply_timeliness")
