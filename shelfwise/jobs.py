@@ -336,3 +336,29 @@ def campaign_uplift_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfwise.plans import analytics
     w = Warehouse(spark, base_dir)
     return analytics.campaign_uplift_estimate(w.purchase_flags, w.silver_campaigns)
+
+
+# ----------------------------------------------------------------- streaming
+def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming import jobs as streaming
+    run = new_run_dir(spark, "stream-bronze")
+    return streaming.stream_bronze(spark, base_dir, f"{run}/bronze", f"{run}/checkpoints")
+
+
+def stream_daily_units_sold(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming import jobs as streaming
+    run = new_run_dir(spark, "stream-units")
+    return streaming.stream_daily_units(spark, base_dir, f"{run}/state", f"{run}/checkpoint")
+
+
+def stream_campaign_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming import jobs as streaming
+    run = new_run_dir(spark, "stream-campaigns")
+    campaigns = Warehouse(spark, base_dir, run_dir=f"{run}/tables").silver_campaigns
+    return streaming.stream_campaign_sales(spark, base_dir, campaigns, f"{run}/state", f"{run}/checkpoint")
+
+
+def stream_customer_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming import jobs as streaming
+    run = new_run_dir(spark, "stream-customers")
+    return streaming.stream_customer_history(spark, base_dir, f"{run}/state", f"{run}/checkpoint")
