@@ -75,5 +75,5 @@ def replay_runs_incrementally(spark: SparkSession, listing: DataFrame, feed: str
             write_next(nxt, write_dir)
             history = read_latest(spark, write_dir)
         else:
-            history = nxt
+            history = nxt.checkpoint()
     return history
