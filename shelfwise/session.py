@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC clock, adaptive execution (coalescing,
 # skew-join splitting) and a broadcast threshold that stays a real bound.
@@ -32,13 +32,15 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
 def storage_root(spark: SparkSession) -> str:
     """Shared folder where jobs write tables and cut lineage.
 
-    The cluster names it in ``spark.checkpoint.dir``; without that setting the
-    session's SQL warehouse folder (Spark's place for managed tables) is used.
+    The cluster names it in ``spark.checkpoint.dir``. A ``local[...]`` session
+    may leave that unset and then uses its SQL warehouse folder; elsewhere the
+    machines would not see each other's files, so that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -46,3 +48,11 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the storage root for one run of one job."""
     return f"{storage_root(spark)}/shelfwise/{purpose}/{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and return it read back, so that
+    later steps neither repeat its work nor depend on any one executor."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,6 +29,13 @@ def test_entity_resolution_matches_brute_force(spark):
     assert got == want
 
 
+def test_entity_resolution_follows_long_chains(spark):
+    # made-up contacts: record i shares its email with i+1 or its phone with i+1, in turn
+    rows = [(f"c{i:04d}", f"e{i // 2}", f"p{(i + 1) // 2}") for i in range(200)] + [("z", None, None)]
+    got = analytics.resolve_entities(spark.createDataFrame(rows, "id string, email string, phone string"))
+    assert {(r.cluster_id, r.cluster_size) for r in got.collect()} == {("c0000", 200), ("z", 1)}
+
+
 def test_approx_reach_and_quantiles_within_bounds(spark, small):
     exact = {r.campaign_id: r.total_campaign_customers for r in jobs.campaign_customer_metrics(spark, small).collect()}
     approx = {r.campaign_id: r.approx_customers for r in jobs.approx_campaign_reach(spark, small).collect()}
