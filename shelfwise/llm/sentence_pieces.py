@@ -21,7 +21,7 @@ from shelfwise.llm.blocks import text_function
 
 MARKER = "▁"
 MARKED_WORD = re.compile(r" *[^ ]+(?: +\Z)?| +")
-TABLE_SIZE = 400_000
+TABLE_SIZE = 800_000
 
 
 def marked_words(text: str) -> list[str]:
@@ -44,9 +44,10 @@ class PieceCodec:
         if not self.splits:
             return [array("i", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]
         words = [marked_words(text) for text in texts]
-        if len(self.table) > TABLE_SIZE:
-            self.table.clear()
-        new = list({word for found in words for word in found}.difference(self.table))
+        used = {word for found in words for word in found}
+        new = list(used.difference(self.table))
+        if len(self.table) + len(new) > TABLE_SIZE:  # common words are in use at any time
+            self.table = {word: self.table[word] for word in used.intersection(self.table)}
         for word, ids in zip(new, self.model.encode([word[1:] for word in new], num_threads=1)):
             self.table[word] = array("i", ids).tobytes()
         return [b"".join(map(self.table.__getitem__, found)) for found in words]

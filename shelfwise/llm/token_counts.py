@@ -118,9 +118,10 @@ class TokenCounter:
     def count(self, texts: list[str]) -> list[int]:
         split = marked_words if self.merges.splits else lambda text: [" " + text] if text else []
         words = [split(text) for text in texts]
-        if len(self.table) > TABLE_SIZE:
-            self.table.clear()
-        new = list({word for found in words for word in found}.difference(self.table))
+        used = {word for found in words for word in found}
+        new = list(used.difference(self.table))
+        if len(self.table) + len(new) > TABLE_SIZE:  # common words are in use at any time
+            self.table = {word: self.table[word] for word in used.intersection(self.table)}
         self.table.update(zip(new, self.merges.count(new).tolist()))
         return [sum(map(self.table.__getitem__, found)) for found in words]
 

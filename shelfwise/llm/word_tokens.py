@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +21,20 @@ from tokenizers import Tokenizer
 from shelfwise.llm.blocks import text_function
 
 # Unicode white space, which unlike Python's leaves out the separators 1C to 1F.
-_S = r"[^\S\x1c-\x1f]"
-_WORD = r"[\S\x1c-\x1f]"
-# A word takes the single space before it; what is left of a run of white space stands alone.
-WORDS = re.compile(rf" ?{_WORD}+|{_S}+(?!{_WORD})|{_S}")
-TABLE_SIZE = 400_000
+_SPACE = r"[^\S\x1c-\x1f]"
+_OTHER = r"[\S\x1c-\x1f]"
+# ASCII punctuation but the apostrophe, which can begin a contraction.
+_MARK = r"[!-&(-/:-@\[-`{-~]"
+# Letters that a tokenizer's normalization (composition, lower case) turns into a letter and a
+# combining mark; the mark would join the punctuation after it.
+_PARTED = "".join(c for c in map(chr, range(0x10000)) if c.isalnum()
+                  and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M")
+# Letters and digits, or punctuation, up to a place where every such tokenizer cuts; any other
+# text up to the next white space. Each takes the single space before it. What is left of a run
+# of white space stands alone.
+WORDS = re.compile(rf" ?[^\W_]+(?<![{_PARTED}])(?={_MARK}|{_SPACE}|\Z)| ?{_MARK}+(?=[^\W_]|{_SPACE}|\Z)| ?{_OTHER}+"
+                   rf"|{_SPACE}+(?!{_OTHER})|{_SPACE}")
+TABLE_SIZE = 800_000
 
 
 class WordEncoder:
@@ -37,15 +48,16 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # a special token cuts the text around it, also within white space: such texts go whole
         words = [[text] if any(token in text for token in self.special) else WORDS.findall(text) for text in texts]
-        if len(self.table) > TABLE_SIZE:
-            self.table.clear()
-        new = list({word for found in words for word in found}.difference(self.table))
+        used = {word for found in words for word in found}
+        new = list(used.difference(self.table))
+        if len(self.table) + len(new) > TABLE_SIZE:  # common words are in use at any time
+            self.table = {word: self.table[word] for word in used.intersection(self.table)}
         self.table.update(zip(new, self._ids(new)))
         return [b"".join(map(self.table.__getitem__, found)) for found in words]
 
