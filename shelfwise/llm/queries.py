@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import packing, repetition, sentence_pieces, token_counts, token_files, toxicity, vector_graph
+from shelfwise.llm import (line_chunks, near_duplicates, packing, private_data, repetition, sentence_pieces,
+                           token_counts, token_files, toxicity, vector_graph)
 from shelfwise.session import new_run_dir
 from shelfwise.sources.feeds import table_path
 
@@ -44,6 +45,27 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share most of their two-word shingles; the least id of each is kept."""
+    groups = near_duplicates.near_duplicate_groups(read(spark, base_dir, "documents"), words=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where personal data lies in every document, and how much of each kind."""
+    found = private_data.find_personal_data(read(spark, base_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, private_data.PATTERNS), F.sha2(written("base"), 256).alias("base_sha256"),
+                        written(F.concat("base", "terms")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    cut = line_chunks.remove_repeated_passages(read(spark, base_dir, "documents"))
+    return cut.select("doc_id", "text", "removed_chunks")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's repetition measures and whether it is good enough to train on."""
     profile = F.col("profile")
