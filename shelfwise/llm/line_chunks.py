@@ -62,7 +62,7 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFr
     firsts = later.select("first.*", "hash").distinct()
     wanted = (later.select("doc_id", "place", "hash").unionByName(firsts)
               .groupBy("doc_id").agg(F.collect_set(F.struct("place", "hash")).alias("wanted")))
-    text = chunks.join(wanted, "doc_id").select(F.explode(F.transform(
+    text = with_chunks(docs.select("doc_id", "text").join(wanted, "doc_id")).select(F.explode(F.transform(
         "wanted", lambda w: F.struct(w["hash"].alias("hash"), F.get("chunks", w["place"]).alias("chunk")))).alias("w"))
     unlike = (text.select("w.*").groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
               .where("a != b").select("hash"))
@@ -75,12 +75,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     cut out of ``text`` and their number in ``removed_chunks``. Every row stays,
     if need be with an empty text; null texts stay null."""
     columns = [c for c in docs.columns if c != "removed_chunks"]
-    rows = docs.select("doc_id", "text", F.struct(*columns).alias("row"))
-    rows = rows.join(repeated_passages(docs), "doc_id", "left")
-    untouched = rows.where("removed is null").select("row.*", F.lit(0).alias("removed_chunks"))
-    cut = with_chunks(rows.where("removed is not null"))
-    kept = F.filter("chunks", lambda c, i: ~F.array_contains("removed", F.struct(i.alias("place"), F.xxhash64(c).alias("hash"))))
-    cut = cut.withColumn("kept", kept).select(
-        *[F.array_join("kept", "\n").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
-        (F.size("chunks") - F.size("kept")).alias("removed_chunks"))
-    return untouched.unionByName(cut)
+    others = F.struct(*[c for c in columns if c != "text"]).alias("others")
+    rows = docs.select("doc_id", F.col("text").alias("whole"), others).join(repeated_passages(docs), "doc_id", "left")
+    rows = with_chunks(rows.withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole"))))
+    is_kept = lambda c, i: ~F.array_contains("removed", F.struct(i.alias("place"), F.xxhash64(c).alias("hash")))
+    rows = rows.withColumn("kept", F.when(F.col("removed").isNotNull(), F.filter("chunks", is_kept)))
+    text = F.when(F.col("removed").isNull(), F.col("whole")).otherwise(F.array_join("kept", "\n"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("others")[c].alias(c) for c in columns],
+                       F.when(F.col("removed").isNull(), F.lit(0)).otherwise(F.size("chunks") - F.size("kept"))
+                       .alias("removed_chunks"))
