@@ -146,6 +146,7 @@ def _estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` that are similar enough by their full sets."""
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    ids = store(ids, "compared")  # once its size is known, a small table is sent to the texts and not the other way
     sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     sets = store(sets.select("doc_id", full_sets(F.col("text"), words).alias("set")), "shingles")
     both = (pairs.join(sets.withColumnsRenamed({"doc_id": "a", "set": "left"}), "a")
@@ -170,14 +171,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     lists = store(inverted_lists(sets, percent), "lists")
 
     heads = lists.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("head"), F.count(F.lit(1)).alias("size"))
-    heads = heads.where("size > 1").select("key", "head")
-    pairs = lists.join(heads, "key").where((F.col("doc") != F.col("head.doc")) & _alike_in_size(
+    shared = store(lists.join(heads.where("size > 1").select("key", "head"), "key"), "shared_lists")
+    pairs = shared.where((F.col("doc") != F.col("head.doc")) & _alike_in_size(
         F.col("n"), F.col("head.n"), percent)).select(F.col("head.doc").alias("a"), F.col("doc").alias("b")).distinct()
     links = store(_verified(store(_estimated(pairs, sets, percent), "pairs"), docs, words, percent), "links")
     group = connected_components(links, "a", "b")
 
     # lists whose documents are not all in one group yet
-    labelled = lists.join(group, lists["doc"] == group["node"], "left").select(
+    labelled = shared.join(group, shared["doc"] == group["node"], "left").select(
         "key", "doc", "n", F.coalesce("component", "doc").alias("group"))
     open_lists = labelled.groupBy("key").agg(F.min("group").alias("main"), F.max("group").alias("last")).where("main != last")
     labelled = store(labelled.join(open_lists.select("key", "main"), "key"), "open_lists")
