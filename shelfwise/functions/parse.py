@@ -62,8 +62,9 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """Date from the same shapes as :func:`parse_timestamp` (time dropped)."""
-    return parse_timestamp(text).cast("date")
+    """Date from the same shapes as :func:`parse_timestamp` (time dropped), except
+    that ``MM/DD/YYYY`` with a time is not a date."""
+    return F.when(~F.btrim(text, F.lit(SPACE_TAB)).rlike(US_DATETIME), parse_timestamp(text)).cast("date")
 
 
 def strip_money(text: Column) -> Column:

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import store
+
 
 def global_rank(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add ``global_rank`` (1-based, dense over rows, no gaps) following ``order``,
     which must end in a unique tie-breaker."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("__pid", F.spark_partition_id())
+    # stored, since the ranges are sampled anew whenever the split is repeated
+    ranged = store(df.repartitionByRange(n_parts, *order).withColumn("__pid", F.spark_partition_id()), "ranges")
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     # one row per range partition: bounded by the partition count
     sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

@@ -8,7 +8,7 @@ walk-in groups are combined map-side rather than shuffled row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import surrogate_key
@@ -62,10 +62,15 @@ def campaign_customer_metrics(flags: DataFrame, campaigns: DataFrame) -> DataFra
     )
 
 
+def campaign_row() -> Column:
+    """Key of a silver campaign row: one line of a file can hold several campaigns."""
+    return F.concat_ws("#", "source_file", F.col("row_number").cast("string"), "campaign_id")
+
+
 def campaign_days(campaigns: DataFrame, cal_start: str = CALENDAR_START,
                   cal_end_exclusive: str = CALENDAR_END_EXCLUSIVE) -> DataFrame:
     """One row per silver campaign row and active calendar day."""
-    c = campaigns.withColumn("campaign_row", F.concat_ws("#", "source_file", F.col("row_number").cast("string")))
+    c = campaigns.withColumn("campaign_row", campaign_row())
     return expand_days(c, "start_date", "end_date", cal_start, cal_end_exclusive).withColumn(
         "date_key", date_key(F.col("full_date")))
 

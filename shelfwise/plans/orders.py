@@ -51,7 +51,8 @@ def order_records(listing: DataFrame) -> DataFrame:
 def order_item_rows(records: DataFrame) -> DataFrame:
     """One row per element of each record's ``order_items`` array."""
     items = records.select(
-        *LINEAGE, "order_id", "customer_id", "store_id", "order_date", "order_status",
+        *LINEAGE, "order_id", "customer_id", "store_id",
+        parse_date(field(F.col("record"), "order_date")).alias("order_date"), "order_status",
         F.posexplode(F.try_variant_get("record", "$.order_items", "array<variant>")).alias("item_pos", "item"),
     )
     i = F.col("item")

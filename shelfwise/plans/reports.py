@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import pascal_case
 from shelfwise.operators.ranking import global_ntile
+from shelfwise.plans.marketing import campaign_row
 
 
 def key_to_date(key_col: str = "date_key"):
@@ -62,7 +63,7 @@ def campaign_roi_budget_once(daily_sales: DataFrame, silver_campaigns: DataFrame
     per_campaign = daily_sales.groupBy("campaign_row").agg(
         F.sum("total_sales_influenced").alias("sales"))
     types = silver_campaigns.select(
-        F.concat_ws("#", "source_file", F.col("row_number").cast("string")).alias("campaign_row"),
+        campaign_row().alias("campaign_row"),
         "campaign_type", F.coalesce("budget", F.lit(0)).alias("cost"))
     j = per_campaign.join(types, "campaign_row")
     g = j.groupBy("campaign_type").agg(

@@ -37,12 +37,12 @@ def read_newest(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def feed_stream(spark: SparkSession, base_dir: str, feed: str, max_files: int | None = None) -> DataFrame:
-    """A feed listing read as a file stream (each new listing file is new input)."""
-    reader = (spark.readStream.schema(LISTING_SCHEMA)
-              .option("pathGlobFilter", f"{FEEDS[feed].table}*.parquet"))
+    """A feed listing read as a file stream (each new listing file is new input).
+    The listing may be one file or a folder of them."""
+    reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{FEEDS[feed].table}*.parquet")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
