@@ -35,6 +35,7 @@ _PARTED = "".join(c for c in map(chr, range(0x10000)) if c.isalnum()
 WORDS = re.compile(rf" ?[^\W_]+(?<![{_PARTED}])(?={_MARK}|{_SPACE}|\Z)| ?{_MARK}+(?=[^\W_]|{_SPACE}|\Z)| ?{_OTHER}+"
                    rf"|{_SPACE}+(?!{_OTHER})|{_SPACE}")
 TABLE_SIZE = 800_000
+GROUP = 100
 
 
 class WordEncoder:
@@ -45,11 +46,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.table: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins, self.ends = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        for token, i in vocabulary.items():
+            self.begins[i], self.ends[i] = token.startswith("Ġ"), token.endswith("</w>")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are a space and letters. The library takes half the time
+        for many in one text; tokens that begin or end a word tell them apart again."""
+        groups = [words[at:at + GROUP] for at in range(0, len(words), GROUP)]
+        out = []
+        for group, joined in zip(groups, self._ids(["".join(group) for group in groups])):
+            ids = np.frombuffer(joined, "<u4")
+            starts, ends = np.flatnonzero(self.begins[ids]), np.flatnonzero(self.ends[ids]) + 1
+            if len(starts) == len(group):
+                ends = np.append(starts[1:], len(ids))
+            elif len(ends) == len(group):
+                starts = np.append(0, ends[:-1])
+            else:
+                out += self._ids(group)
+                continue
+            out += [joined[start:end] for start, end in zip((4 * starts).tolist(), (4 * ends).tolist())]
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # a special token cuts the text around it, also within white space: such texts go whole
@@ -58,7 +81,10 @@ class WordEncoder:
         new = list(used.difference(self.table))
         if len(self.table) + len(new) > TABLE_SIZE:  # common words are in use at any time
             self.table = {word: self.table[word] for word in used.intersection(self.table)}
-        self.table.update(zip(new, self._ids(new)))
+        spaced = [word for word in new if word[0] == " " and word[1:].isalpha()]
+        other = [word for word in new if word[0] != " " or not word[1:].isalpha()]
+        self.table.update(zip(spaced, self._spaced_ids(spaced)))
+        self.table.update(zip(other, self._ids(other)))
         return [b"".join(map(self.table.__getitem__, found)) for found in words]
 
 
