@@ -3,7 +3,8 @@ folder holding the feed listings, and returning the job's result DataFrame.
 
 Jobs that the warehouse stores (silver and gold tables) write their table
 under a fresh run folder in the shared storage root and return it read back;
-reports are registered as temporary views.
+reports are registered as temporary views. Jobs that can continue an earlier
+run take its folder (``table_dir``, ``bronze_dir``, ``report_dir``, ``run_dir``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from shelfwise.plans.warehouse import Warehouse
 from shelfwise.session import new_run_dir
 from shelfwise.sources import bronze
 from shelfwise.sources.feeds import read_listing
+from shelfwise.sources.tables import read_latest, write_next
 
 LOADED_AT = "2024-09-28 00:00:00"
 RUN_TS = "2024-09-28 00:00:00"
@@ -23,8 +25,8 @@ RUN_TS = "2024-09-28 00:00:00"
 
 # ----------------------------------------------------------------- bronze and feed audits
 def bronze_ingest_feeds(spark: SparkSession, base_dir: str, loaded_at: str = LOADED_AT,
-                        batch_id: str = "batch-0001") -> DataFrame:
-    bronze_dir = new_run_dir(spark, "bronze")
+                        batch_id: str = "batch-0001", bronze_dir: str | None = None) -> DataFrame:
+    bronze_dir = bronze_dir or new_run_dir(spark, "bronze")
     bronze.ingest_feeds(spark, base_dir, bronze_dir, loaded_at, batch_id)
     return bronze.read_bronze(spark, bronze_dir)
 
@@ -118,8 +120,12 @@ store_performance_flags = entities.store_performance_flags
 
 
 # ----------------------------------------------------------------- products and inventory
-def silver_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Warehouse(spark, base_dir).silver_product_history
+def silver_product_history(spark: SparkSession, base_dir: str, loaded_at: str = LOADED_AT,
+                           table_dir: str | None = None) -> DataFrame:
+    table_dir = table_dir or new_run_dir(spark, "product-history")
+    listing = read_listing(spark, base_dir, "products")
+    write_next(products.extend_product_history(read_latest(spark, table_dir), listing, loaded_at), table_dir)
+    return read_latest(spark, table_dir)
 
 
 def silver_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,13 +213,14 @@ rpt_supply_timeliness = _report("rpt_supply_timeliness")
 
 # ----------------------------------------------------------------- type-2 histories
 def _snapshot(feed: str):
-    def job(spark: SparkSession, base_dir: str, run_ts: str = RUN_TS) -> DataFrame:
-        out_dir = f"{new_run_dir(spark, 'snapshots')}/{feed}"
-        h = history.snapshot_run(read_listing(spark, base_dir, feed), feed, None, run_ts)
-        h.write.parquet(out_dir)
-        return spark.read.parquet(out_dir)
+    def job(spark: SparkSession, base_dir: str, run_ts: str = RUN_TS, table_dir: str | None = None) -> DataFrame:
+        table_dir = table_dir or new_run_dir(spark, f"snapshot-{feed}")
+        h = history.snapshot_run(read_listing(spark, base_dir, feed), feed, read_latest(spark, table_dir), run_ts)
+        write_next(h, table_dir)
+        return read_latest(spark, table_dir)
     job.__name__ = f"snapshot_{feed}"
-    job.__doc__ = f"First snapshot run of {feed}: one open version per key."
+    job.__doc__ = (f"One snapshot run of {feed}, merged into the history in ``table_dir``; "
+                   "a new folder gets one open version per key.")
     return job
 
 
@@ -256,7 +263,6 @@ def run_quality_checks(wh: Warehouse, report_dir: str, run_id: str, checked_at:
     """Run every declared check on a built warehouse and append one result row
     per check to the stored quality report; returns the whole report."""
     from shelfwise.plans import quality
-    from shelfwise.sources.tables import read_latest, write_next
     tables = wh.tables()
     results = quality.quality_results(
         run_id, checked_at, quality.check_not_null(tables), quality.check_unique(tables),
@@ -267,9 +273,10 @@ def run_quality_checks(wh: Warehouse, report_dir: str, run_id: str, checked_at:
     return read_latest(wh.spark, report_dir)
 
 
-def quality_report(spark: SparkSession, base_dir: str, run_id: str = "run-0001") -> DataFrame:
+def quality_report(spark: SparkSession, base_dir: str, run_id: str = "run-0001",
+                   report_dir: str | None = None) -> DataFrame:
     wh = Warehouse(spark, base_dir)
-    return run_quality_checks(wh, f"{wh.run_dir}/quality_report", run_id)
+    return run_quality_checks(wh, report_dir or f"{wh.run_dir}/quality_report", run_id)
 
 
 def warehouse_build_all(spark: SparkSession, base_dir: str, run_id: str = "run-0001") -> DataFrame:
@@ -339,26 +346,26 @@ def campaign_uplift_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- streaming
-def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def feed_stream_ingest(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     from shelfwise.streaming import jobs as streaming
-    run = new_run_dir(spark, "stream-bronze")
+    run = run_dir or new_run_dir(spark, "stream-bronze")
     return streaming.stream_bronze(spark, base_dir, f"{run}/bronze", f"{run}/checkpoints")
 
 
-def stream_daily_units_sold(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_units_sold(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     from shelfwise.streaming import jobs as streaming
-    run = new_run_dir(spark, "stream-units")
+    run = run_dir or new_run_dir(spark, "stream-units")
     return streaming.stream_daily_units(spark, base_dir, f"{run}/state", f"{run}/checkpoint")
 
 
-def stream_campaign_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_campaign_daily_sales(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     from shelfwise.streaming import jobs as streaming
-    run = new_run_dir(spark, "stream-campaigns")
-    campaigns = Warehouse(spark, base_dir, run_dir=f"{run}/tables").silver_campaigns
+    run = run_dir or new_run_dir(spark, "stream-campaigns")
+    campaigns = Warehouse(spark, base_dir).silver_campaigns
     return streaming.stream_campaign_sales(spark, base_dir, campaigns, f"{run}/state", f"{run}/checkpoint")
 
 
-def stream_customer_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_customer_snapshot(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     from shelfwise.streaming import jobs as streaming
-    run = new_run_dir(spark, "stream-customers")
+    run = run_dir or new_run_dir(spark, "stream-customers")
     return streaming.stream_customer_history(spark, base_dir, f"{run}/state", f"{run}/checkpoint")

@@ -21,15 +21,15 @@ def keep_latest(df: DataFrame, key: str, order: list[Column], null_key_per_line:
     with unique tie-breakers so the result is deterministic.
     """
     rn = "__rank"
-    keyed = df.where(F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy(*order)
-    winners = keyed.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
-    if not null_key_per_line:
-        return winners
-    nulls = df.where(F.col(key).isNull())
-    wn = Window.partitionBy(*LINE_COLS).orderBy(F.col("position").desc())
-    null_winners = nulls.withColumn(rn, F.row_number().over(wn)).where(F.col(rn) == 1).drop(rn)
-    return winners.unionByName(null_winners)
+    no_key = F.col(key).isNull()
+    if null_key_per_line:
+        # these columns are NULL for keyed rows, so one window serves both kinds
+        keys = [F.col(key), *(F.when(no_key, F.col(c)) for c in LINE_COLS)]
+        order = [F.when(no_key, F.col("position")).desc(), *order]
+    else:
+        df, keys = df.where(~no_key), [F.col(key)]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
 def latest_first(ts: str) -> list[Column]:

@@ -17,6 +17,7 @@ from shelfwise.functions.text import join_labels, keep_clean, pascal_case, surro
 from shelfwise.operators.dedup import keep_first
 from shelfwise.operators.envelope import flatten_records
 from shelfwise.sources.feeds import read_listing
+from shelfwise.sources.tables import schema_sync_merge
 
 FIRST_WATERMARK = "1900-01-01"
 
@@ -133,14 +134,14 @@ def history_rows(records: DataFrame) -> DataFrame:
         F.regexp_replace(field(r, "weight"), r"[^0-9.\-]", "").try_cast("decimal(10,2)").alias("weight_kg"),
         parse_date(field(r, "launch_date")).alias("launch_date"),
         parse_bool(field(r, "is_featured"), False).alias("is_featured"),
-        "source_file", "loaded_at", "file_modified",
+        "source_file", "loaded_at", "file_modified", "row_number", "position",
     )
 
 
 def dedup_history(rows: DataFrame) -> DataFrame:
-    """One row per (product_id, source_snapshot_date): greatest file, then load time."""
-    order = [F.col("source_file").desc(), F.col("loaded_at").desc()]
-    return keep_first(rows, ["product_id", "source_snapshot_date"], order)
+    """One row per (product_id, source_snapshot_date): greatest file, load time, line, then position."""
+    order = [F.col(c).desc() for c in ("source_file", "loaded_at", "row_number", "position")]
+    return keep_first(rows, ["product_id", "source_snapshot_date"], order).drop("row_number", "position")
 
 
 def history_from_files(listing: DataFrame, loaded_at: str) -> DataFrame:
@@ -155,3 +156,19 @@ def build_product_history(listing: DataFrame, loaded_at: str = "2024-09-28 00:00
     file has arrived in modification order: rows of accepted files only."""
     accepted = product_file_watermarks(listing).where("accepted").select("source_file")
     return history_from_files(listing.join(accepted, "source_file", "left_semi"), loaded_at)
+
+
+def extend_product_history(history: DataFrame | None, listing: DataFrame,
+                           loaded_at: str = "2024-09-28 00:00:00") -> DataFrame:
+    """A stored product history with the files that arrived since added.
+
+    ``listing`` holds all files so far. A file is loaded once, and only if it
+    passed the date watermark when it arrived, so loads in any number of steps
+    give what one load of everything gives. The result has today's columns.
+    """
+    if history is not None:
+        accepted = product_file_watermarks(listing).where("accepted").select("source_file")
+        new = accepted.join(history.select("source_file"), "source_file", "left_anti")
+        rows = history_from_files(listing.join(new, "source_file", "left_semi"), loaded_at)
+        return schema_sync_merge(history, rows, ["product_id", "source_snapshot_date"])
+    return build_product_history(listing, loaded_at)

@@ -60,10 +60,13 @@ def _status(col: str):
 
 
 def check_not_null(tables: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:
-    """Rows where the column is NULL, per check."""
-    frames = [tables[m].agg(F.count(F.when(F.col(c).isNull(), 1)).alias("failing_rows"))
-              .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failing_rows")
-              for m, c in checks]
+    """Rows where the column is NULL, per check; each table is read once."""
+    frames = []
+    for model in dict.fromkeys(m for m, _ in checks):
+        columns = [c for m, c in checks if m == model]
+        counts = tables[model].agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns])
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failing_rows")) for c in columns])
+        frames.append(counts.select(F.lit(model).alias("model"), F.inline(rows)))
     return _union(frames).withColumn("status", _status("failing_rows"))
 
 

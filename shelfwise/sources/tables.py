@@ -67,10 +67,11 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, keys: list[str]) ->
 
 def schema_sync_merge(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert that follows the batch's schema: new columns are added (NULL in
-    old rows), dropped columns disappear, and changed types are cast."""
+    old rows), dropped columns disappear, and changed types are cast (NULL where
+    a value does not fit)."""
     if target is None:
         return batch
     common = [c for c in batch.columns if c in target.columns]
-    aligned = target.select(*[target[c].cast(batch.schema[c].dataType).alias(c) for c in common])
+    aligned = target.select(*[target[c].try_cast(batch.schema[c].dataType).alias(c) for c in common])
     kept = aligned.join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch, allowMissingColumns=True).select(*batch.columns)
