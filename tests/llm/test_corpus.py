@@ -58,6 +58,16 @@ def test_token_files_give_back_the_ids(spark, docs, texts, tmp_path, name):
     assert [r.start for r in got] == [0, *np.cumsum([len(x) for x in want])[:-1].tolist()]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_together_match_the_library(name):
+    from shelfwise.llm.word_tokens import WordEncoder
+    tool, pick = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(5)
+    parts = [*"ab Zé'sİßµ  \n\t.,!1२́中ก็ΣςĠª", " the", " don't", "</w>", "<|endoftext|>", " Ġa"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 60))) for _ in range(3000)]
+    expected = [np.array(x.ids, "<u4").tobytes() for x in tool.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert tool.encode(texts) == expected
+
+
 def test_packing_leaves_no_gap_and_no_overflow(docs):
     pieces = packing.cut_documents(docs, os.path.join(FOLDER, "byte_bpe_50k.json"), 2, 64)
     got = packing.pack(pieces.drop("ids"), 64).toPandas().sort_values(["sequence_id", "offset"])
