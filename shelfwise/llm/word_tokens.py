@@ -1,12 +1,16 @@
-"""Token ids of whole texts by the tokenizers library, word by word.
+"""Token ids of whole texts, as the tokenizers library gives them.
 
 Byte-pair tokenizers that split at white space give a text the ids of its words
 in order. Words repeat far more often than texts, so each distinct word is
 encoded once per process and its ids are joined back by position.
+
+Where the tokenizer merges plain bytes and numbers its tokens in the order of
+their merges, tiktoken gives the same ids for whole texts in half the time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
@@ -15,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
@@ -88,9 +93,54 @@ class WordEncoder:
         return [b"".join(map(self.table.__getitem__, found)) for found in words]
 
 
+# Where byte-level tokenizers cut a text.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Such tokenizers write these bytes as the characters themselves, the others as those from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+
+def merge_ranks(tokenizer: dict) -> dict[bytes, int] | None:
+    """Ids by the bytes of each token, if the tokenizer described merges bytes,
+    changes nothing else in a text and numbers its tokens in merge order."""
+    cut, model, added = tokenizer["pre_tokenizer"] or {}, tokenizer["model"], tokenizer["added_tokens"]
+    if (tokenizer["normalizer"] or cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or not cut["use_regex"]
+            or model.get("ignore_merges") or model["continuing_subword_prefix"] or model["end_of_word_suffix"]
+            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    others = [byte for byte in range(256) if byte not in _PRINTED]
+    byte_of = {chr(byte): byte for byte in _PRINTED} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
+    special = {token["content"] for token in added}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+
+
+class ByteEncoder:
+    """Encoder for tokenizers that have ``merge_ranks``."""
+
+    def __init__(self, tokenizer_file: str, tokenizer: dict, ranks: dict[bytes, int]):
+        special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+        self.encoding = tiktoken.Encoding(tokenizer_file, pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special)
+        self.words = WordEncoder(tokenizer_file)
+
+    def _ids(self, text: str) -> bytes:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # a run of white space too long for its pattern matcher
+            return self.words.encode([text])[0]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        return list(map(self._ids, texts))
+
+
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> WordEncoder:
-    return WordEncoder(tokenizer_file)
+def encoder(tokenizer_file: str) -> ByteEncoder | WordEncoder:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    ranks = merge_ranks(tokenizer)
+    return ByteEncoder(tokenizer_file, tokenizer, ranks) if ranks else WordEncoder(tokenizer_file)
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int | None = None) -> Column:

@@ -68,6 +68,17 @@ def test_words_encoded_together_match_the_library(name):
     assert tool.encode(texts) == expected
 
 
+def test_byte_level_ids_match_the_library():
+    from shelfwise.llm.word_tokens import ByteEncoder, encoder
+    tool, pick = encoder(os.path.join(FOLDER, "byte_bpe_50k.json")), random.Random(6)
+    parts = [*"ab Zé'sİßµ  \n\t\r\x1c\x85.,!1२́中ก็👍ª", " the", " don't", "<|endoftext|>", "\u3000"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 60))) for _ in range(3000)]
+    texts += ["\n" * 2_000_000 + "b"]  # more white space than one match can hold
+    library_ids = tool.words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert isinstance(tool, ByteEncoder)
+    assert tool.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in library_ids]
+
+
 def test_packing_leaves_no_gap_and_no_overflow(docs):
     pieces = packing.cut_documents(docs, os.path.join(FOLDER, "byte_bpe_50k.json"), 2, 64)
     got = packing.pack(pieces.drop("ids"), 64).toPandas().sort_values(["sequence_id", "offset"])
