@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.plans import audits, entities, history, inventory, marketing, orders, products, reports
+from shelfwise.plans import audits, entities, history, inventory, marketing, orders, products, reports, sales
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.session import new_run_dir
 from shelfwise.sources import bronze
@@ -310,6 +310,22 @@ def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customer_lifetime_summary(Warehouse(spark, base_dir).purchase_flags)
 
 
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who order again later, and their spend."""
+    return sales.customer_cohort_retention(Warehouse(spark, base_dir).purchase_flags)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Support, confidence and lift of every two products that share an order."""
+    return sales.products_bought_together(Warehouse(spark, base_dir).silver_order_items)
+
+
+def sales_by_region_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and amounts by store region, product category and month, with all subtotals."""
+    wh = Warehouse(spark, base_dir)
+    return sales.sales_by_region_category_month(wh.silver_order_items, wh.silver_stores, wh.silver_products)
+
+
 def customer_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfwise.plans import analytics
     contacts = (entities.contact_validation(spark, base_dir)

@@ -212,12 +212,16 @@ def build_silver_order_items(records: DataFrame) -> DataFrame:
     )
 
 
-def build_daily_units_sold(order_items: DataFrame) -> DataFrame:
-    """Units of completed or delivered items per product, store and day."""
-    sold = order_items.where(
+def sold_items(order_items: DataFrame) -> DataFrame:
+    """Completed or delivered items with a product, a store and a day."""
+    return order_items.where(
         F.lower("order_status").isin(*COMPLETED_STATUSES)
         & F.col("product_id").isNotNull() & F.col("store_id").isNotNull() & F.col("order_date").isNotNull())
-    return sold.groupBy("product_id", "store_id", "order_date").agg(
+
+
+def build_daily_units_sold(order_items: DataFrame) -> DataFrame:
+    """Units of completed or delivered items per product, store and day."""
+    return sold_items(order_items).groupBy("product_id", "store_id", "order_date").agg(
         F.sum("quantity").cast("bigint").alias("sold_quantity"))
 
 
