@@ -106,12 +106,12 @@ def inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
     def keys(n: int, least: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(common, least), max(0, len(common) - 1))
         times = np.where(common[at] == least, held[at], 0) if len(common) else np.zeros(len(least), np.int64)
-        out = []
+        ordered, out = least[np.argsort(times, kind="stable")], []
         if n <= SMALL:  # two sets this alike share one of so many first values in any common order
-            out.append(least[np.argsort(times, kind="stable")][:n - -(-percent * n // 100) + 1])
+            out.append(ordered[:n - -(-percent * n // 100) + 1])
         if 100 * n > percent * SMALL:
-            rare = least[times == 0][:PAIRS + 1].view(np.uint64)
-            out.append((rare[:-1] * np.uint64(0x9E3779B97F4A7C15) + rare[1:]).view(np.int64))
+            first = ordered[:PAIRS + 1].view(np.uint64)
+            out.append((first[:-1] * np.uint64(0x9E3779B97F4A7C15) + first[1:]).view(np.int64))
         return np.concatenate(out)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,6 +113,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r.component_id for r in got] == label
 
 
+def test_many_different_near_copies_of_a_long_text_are_one_group(spark):
+    rng = random.Random(4)
+    text = [f"w{i}" for i in range(300)]
+    made = []
+    for i in range(400):
+        copy = list(text)
+        for at in rng.sample(range(300), 6):
+            copy[at] = f"own{i}x{at}"
+        made.append((i, " ".join(copy)))
+    made += [(i, " ".join(f"other{i}x{j}" for j in range(300))) for i in range(400, 410)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i < 400 else i for i in range(410)}
+
+
 def test_personal_data_and_disclosing_words(spark):
     # made-up people, numbers and addresses
     rows = [(i, f"{filler} Zanzibart wrote from jo@mail.example.com {filler}") for i, filler in enumerate(
