@@ -1,10 +1,12 @@
 """Removal of passages that repeat across or within documents.
 
-Lines are joined to chunks whose boundaries depend only on the lines around them:
-a rolling hash over each two neighbouring lines decides whether a chunk ends
-between them, and a long line is a chunk by itself. The same passage is therefore
-cut alike wherever it stands. Chunks are matched by hash and then compared by
-their bytes; the first copy in the corpus (least document id, then place) stays.
+Texts are cut after line feeds and sentence ends. From each piece on, and up to
+each piece, the fewest neighbouring pieces that reach the least length of a passage
+form a window. What a window holds depends only on the text in it, so a repeated
+passage has the same windows wherever it stands, and together they cover all of it.
+Windows are matched by hash and then compared by their bytes; white space at the end
+of a piece does not count. The first copy in the corpus (least document id, then
+place) stays; of text that repeats end to end one period stays.
 """
 
 from __future__ import annotations
@@ -14,73 +16,78 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import store
 
-# One in so many places between short lines ends a chunk; lines of so many characters are chunks by themselves.
-SPACING = 2
-LONG_LINE = 120
-# Neighbouring repeated chunks are removed if together they have at least so many characters.
+# Passages of so many characters are removed where they repeat.
 LEAST_CHARS = 150
 
+_PIECE_END = r"(?<=\n)|(?<=[.!?]\x20)|(?<=[\u3002\uff01\uff1f])"
 
-def with_chunks(docs: DataFrame, spacing: int = SPACING, long_line: int = LONG_LINE) -> DataFrame:
-    """``docs`` with ``chunks``, which joined by line feeds are the text again.
 
-    A null or empty text has one empty chunk.
-    """
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    is_long = lambda line: F.length(line) >= long_line
+def pieces(text: Column) -> Column:
+    """Lines and sentences of a text, which joined are the text again. A null or empty text has one empty piece."""
+    return F.split(F.coalesce(text, F.lit("")), _PIECE_END, -1)
+
+
+def _bare(piece: Column) -> Column:
+    return F.rtrim(piece, F.lit(" \t\r\n"))
 
-    def starts(at: Column) -> Column:
-        """Whether a chunk starts at a line (from 1)."""
-        last, line = F.get("lines", at - 2), F.get("lines", at - 1)
-        return (at == 1) | is_long(last) | is_long(line) | (F.pmod(F.xxhash64(last, line), F.lit(spacing)) == 0)
 
-    cut = docs.withColumn("lines", lines).withColumn("cuts", F.filter(F.sequence(F.lit(1), F.size("lines")), starts))
-    ends = F.concat(F.slice("cuts", F.lit(2), F.size("cuts")), F.array(F.size("lines") + 1))
-    chunks = F.zip_with("cuts", ends, lambda a, b: F.array_join(F.slice("lines", a, b - a), "\n"))
-    return cut.withColumn("chunks", chunks).drop("lines", "cuts")
+def _windows(docs: DataFrame, least_chars: int) -> DataFrame:
+    """``doc_id, version, place, n, hash`` of each window: its first piece (from 0), their number and their hash."""
+    marks = F.transform(pieces(F.col("text")), lambda p: F.struct(
+        F.xxhash64(_bare(p)).alias("hash"), (F.length(_bare(p)) + 1).alias("chars")))
+    rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), marks.alias("marks"))
+    rows = rows.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", F.posexplode("marks").alias("place", "mark"))
+    one = Window.partitionBy("doc_id", "version")
+    rows = rows.select("doc_id", "version", "place", "mark.*").withColumn("end", F.sum("chars").over(one.orderBy("place")))
+    rows = rows.withColumn("start", F.col("end") - F.col("chars"))
+    # a piece counts one character more than it has, for what parts it from the next
+    frames = [one.orderBy("start").rangeBetween(0, least_chars), one.orderBy("end").rangeBetween(-least_chars, 0)]
+    found = [F.struct(F.min("place").over(w).alias("place"), F.count(F.lit(1)).over(w).cast("int").alias("n"),
+                      F.xxhash64(F.collect_list("hash").over(w)).alias("hash"), F.sum("chars").over(w).alias("chars"))
+             for w in frames]
+    rows = rows.select("doc_id", "version", found[0].alias("after"), found[1].alias("before"))
+    return (rows.select("doc_id", "version", F.explode(F.array("after", "before")).alias("w"))
+            .where(F.col("w.chars") > least_chars).select("doc_id", "version", "w.place", "w.n", "w.hash"))
 
 
 def repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``doc_id, removed``: chunks of each document that belong to a repeated
-    passage and are not its first copy, as ``place`` (from 0) and ``hash``.
+    """``doc_id, version, removed``: places (from 0) of each document's pieces that
+    belong to a repeated passage and not to its first copy.
 
-    Documents without any are left out. Rows that share an id are one document.
+    ``version`` is the hash of the text, which tells rows with one id apart; equal
+    rows are one document. Documents without any such piece are left out.
     """
-    chunks = with_chunks(docs.select("doc_id", "text"))
-    marks = F.transform("chunks", lambda c: F.struct(F.xxhash64(c).alias("hash"), F.length(c).alias("chars")))
-    found = store(chunks.select("doc_id", F.posexplode(marks).alias("place", "mark"))
-                  .select("doc_id", "place", "mark.*").where("chars > 0"), "chunks")
-    copies = (found.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("hash", "first"))
-    later = found.join(copies, "hash").where(F.struct("doc_id", "place") != F.col("first"))
-    order = Window.partitionBy("doc_id").orderBy("place")
-    later = later.withColumn("run", F.col("place") - F.dense_rank().over(order))
-    later = later.withColumn("run_chars", F.sum("chars").over(Window.partitionBy("doc_id", "run")))
-    later = store(later.where(F.col("run_chars") >= least_chars).select("doc_id", "place", "hash", "first"), "repeats")
+    found = store(_windows(docs, least_chars), "windows")
+    at = F.struct("doc_id", "version", "place", "n")
+    copies = (found.groupBy("hash").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+              .where("first != last").select("hash", "first"))
+    later = store(found.join(copies, "hash").where(at != F.col("first")).distinct(), "repeats")
 
     # the bytes of all copies of a hash, first ones included, have to be the same
     firsts = later.select("first.*", "hash").distinct()
-    wanted = (later.select("doc_id", "place", "hash").unionByName(firsts)
-              .groupBy("doc_id").agg(F.collect_set(F.struct("place", "hash")).alias("wanted")))
-    text = with_chunks(docs.select("doc_id", "text").join(wanted, "doc_id")).select(F.explode(F.transform(
-        "wanted", lambda w: F.struct(w["hash"].alias("hash"), F.get("chunks", w["place"]).alias("chunk")))).alias("w"))
-    unlike = (text.select("w.*").groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
+    wanted = (later.select("doc_id", "version", "place", "n", "hash").unionByName(firsts)
+              .groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "n", "hash")).alias("wanted")))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(wanted, ["doc_id", "version"])
+    texts = texts.select("wanted", F.transform(pieces(F.col("text")), _bare).alias("pieces"))
+    texts = texts.select(F.explode(F.transform("wanted", lambda w: F.struct(w["hash"].alias("hash"), F.array_join(
+        F.slice("pieces", w["place"] + 1, w["n"]), "\n").alias("passage")))).alias("w"))
+    unlike = (texts.select("w.*").groupBy("hash").agg(F.min("passage").alias("a"), F.max("passage").alias("b"))
               .where("a != b").select("hash"))
-    return (later.join(unlike, "hash", "left_anti")
-            .groupBy("doc_id").agg(F.collect_set(F.struct("place", "hash")).alias("removed")))
+    places = F.sequence(F.col("place"), F.col("place") + F.col("n") - 1)
+    return (later.join(unlike, "hash", "left_anti").select("doc_id", "version", F.explode(places).alias("place"))
+            .groupBy("doc_id", "version").agg(F.collect_set("place").alias("removed")))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (any columns, with ``doc_id`` and ``text``) with repeated passages
-    cut out of ``text`` and their number in ``removed_chunks``. Every row stays,
-    if need be with an empty text; null texts stay null."""
+    cut out of ``text`` and the number of their lines and sentences in
+    ``removed_chunks``. Every row stays, if need be with an empty text; null texts
+    and rows without an id stay as they are."""
     columns = [c for c in docs.columns if c != "removed_chunks"]
     others = F.struct(*[c for c in columns if c != "text"]).alias("others")
-    rows = docs.select("doc_id", F.col("text").alias("whole"), others).join(repeated_passages(docs), "doc_id", "left")
-    rows = with_chunks(rows.withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole"))))
-    is_kept = lambda c, i: ~F.array_contains("removed", F.struct(i.alias("place"), F.xxhash64(c).alias("hash")))
-    rows = rows.withColumn("kept", F.when(F.col("removed").isNotNull(), F.filter("chunks", is_kept)))
-    text = F.when(F.col("removed").isNull(), F.col("whole")).otherwise(F.array_join("kept", "\n"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").alias("whole"), others)
+    rows = rows.join(repeated_passages(docs), ["doc_id", "version"], "left")
+    kept = F.filter(pieces(F.col("whole")), lambda p, i: ~F.array_contains("removed", i))
+    text = F.when(F.col("removed").isNull(), F.col("whole")).otherwise(F.array_join(kept, ""))
     return rows.select(*[text.alias(c) if c == "text" else F.col("others")[c].alias(c) for c in columns],
-                       F.when(F.col("removed").isNull(), F.lit(0)).otherwise(F.size("chunks") - F.size("kept"))
-                       .alias("removed_chunks"))
+                       F.when(F.col("removed").isNull(), F.lit(0)).otherwise(F.size("removed")).alias("removed_chunks"))

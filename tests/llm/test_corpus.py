@@ -151,6 +151,25 @@ def test_repeated_passages_go_and_rows_stay(spark, docs, texts):
     assert [r.text for r in kept] == texts
 
 
+def test_passages_inside_lines_and_of_few_short_lines_go(spark):
+    made = []
+    for case in range(40):
+        lines, chars = [(3, 110), (5, 70), (6, 40), (2, 160)][case % 4]
+        passage = [f"case {case} part {i} ".ljust(chars - 1, "abcdefgh"[i]) + "." for i in range(lines)]
+        joined = " ".join(passage) if case % 8 < 4 else "\n\n".join(passage)
+        between = " " if case % 8 < 4 else "\n"
+        made += [(2 * case + i, f"Own start {case} {i}.{between}{joined}{between}Own end {case} {i}.") for i in range(2)]
+    rows = spark.createDataFrame(made + [made[1], (1, "another text with the id")], "doc_id long, text string")
+    got = line_chunks.remove_repeated_passages(rows).collect()
+    texts = dict(made)
+    assert len(got) == 82 and (1, "another text with the id") in {(r.doc_id, r.text) for r in got}
+    for r in got:
+        if r.doc_id % 2 == 0:
+            assert r.text == texts[r.doc_id]
+        elif r.text != "another text with the id":
+            assert r.text.split() == f"Own start {r.doc_id // 2} 1. Own end {r.doc_id // 2} 1.".split()
+
+
 def test_quality_rules(spark):
     clean = " ".join(f"word{i}" for i in range(50))
     rows = spark.createDataFrame([(0, clean, "x"), (1, "too short", "x"), (2, "again and again " * 30, "x"), (3, None, "x"),
