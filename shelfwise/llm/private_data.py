@@ -38,10 +38,10 @@ DISCLOSURE = 0.8
 _SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: str | Column, kind: str) -> Column:
     """Leftmost non-overlapping matches with their places, from the text between them."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    both = F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("before"))
+    both = F.arrays_zip(values.alias("value"), F.split(text, F.lit(pattern), -1).alias("before"))
 
     def add(state: Column, match: Column) -> Column:
         start = state["at"] + F.length(match["before"])
@@ -72,50 +72,61 @@ def personal_spans(text: Column) -> Column:
     return F.filter(F.concat(*found), _valid)
 
 
-def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id, terms``: spans of words that disclose an entity beside them.
+def disclosing_words(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``word``: lower-cased words that disclose an entity, by what stands beside it.
 
-    ``spans``: ``doc_id, contexts`` with each entity's value, place and the text
-    on both sides. Copies of one context count once; documents count for how
-    common a word is.
+    ``spans``: ``contexts`` with each entity's value and the text on both sides,
+    with one character more to tell whether a word is whole. Copies of one context
+    count once; documents count for how common a word is.
     """
-    near = spans.select("doc_id", F.explode("contexts").alias("c")).select("doc_id", "c.*")
-    # a word that touches the edge of its context may be cut off there, and is left out
-    left = F.transform(_matches(F.col("left"), rf"(?<=[^\p{{L}}]){TERM}", "term"), lambda t: t.withField(
-        "start", F.col("start") - F.length("left") + t["start"]).withField("end", F.col("start") - F.length("left") + t["end"]))
-    right = F.transform(_matches(F.col("right"), rf"(?<!\p{{L}}){TERM}(?=[^\p{{L}}])", "term"), lambda t: t.withField(
-        "start", F.col("end") + t["start"]).withField("end", F.col("end") + t["end"]))
-    words = near.select("doc_id", "entity", F.xxhash64("left", "right").alias("context"),
-                        F.explode(F.concat(left, right)).alias("term"))
-    words = store(words.withColumn("word", F.lower("term.value")), "terms")
+    near = spans.select(F.explode("contexts").alias("c")).select("c.*")
+    left = F.regexp_extract_all("left", F.lit(rf"(?<=[^\p{{L}}]){TERM}"), F.lit(0))
+    right = F.regexp_extract_all("right", F.lit(rf"(?<!\p{{L}}){TERM}(?=[^\p{{L}}])"), F.lit(0))
+    words = store(near.select("entity", F.xxhash64("left", "right").alias("context"), F.explode(F.array_distinct(
+        F.transform(F.concat(left, right), F.lower))).alias("word")), "terms")
     together = (words.groupBy("entity", "word").agg(F.countDistinct("context").alias("n_both"))
                 .where(F.col("n_both") >= LEAST_CONTEXTS))
     entities = words.groupBy("entity").agg(F.countDistinct("context").alias("n_entity"))
-    in_documents = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    in_documents = (docs.select(F.explode(_words(F.col("text"))).alias("word"))
                     .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
     total = docs.count()
     joint = F.least(F.col("n_both"), F.col("n_word"))
     information = F.log2(joint * F.lit(float(total)) / (F.col("n_word") * F.col("n_entity"))) / F.greatest(
         -F.log2(joint / F.lit(float(total))), F.lit(1e-9))
-    telling = (together.join(entities, "entity").join(in_documents, "word")
-               .where(information >= DISCLOSURE).select("entity", "word"))
-    return (words.join(telling, ["entity", "word"]).groupBy("doc_id")
-            .agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    return (together.join(entities, "entity").join(in_documents, "word")
+            .where(information >= DISCLOSURE).select("word").distinct())
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+
+
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """``row, base, terms``: each row of ``docs``, the personal data in its text, and
+    every place of a word that discloses some, near to it or not."""
+    text = F.coalesce("text", F.lit(""))
+    contexts = F.transform("base", lambda s: F.struct(
+        s["value"].alias("entity"),
+        F.substring(F.concat(F.lit(" "), text), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
+                    F.least(s["start"], F.lit(CONTEXT)) + 1).alias("left"),
+        F.substring(F.concat(text, F.lit(" ")), s["end"] + 1, F.lit(CONTEXT + 1)).alias("right")))
+    found = docs.select("text", personal_spans(F.col("text")).alias("base")).where(F.size("base") > 0)
+    telling = store(disclosing_words(docs, store(found.select(contexts.alias("contexts")), "contexts")), "disclosing_words")
+    # what a text holds depends on nothing but the text, so its hash serves as key whatever the ids
+    held = (docs.select(F.xxhash64("text").alias("version"), F.explode(_words(F.col("text"))).alias("word"))
+            .join(telling, "word").groupBy("version").agg(F.collect_set("word").alias("words")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", F.xxhash64("text").alias("version"),
+                       personal_spans(F.col("text")).alias("base")).join(store(held, "words_held"), "version", "left")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    outside = lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+    terms = F.when(F.col("words").isNotNull(), F.filter(_matches(F.col("text"), pattern, "term"), outside))
+    return rows.select("row", "base", F.coalesce(terms, F.array().cast(f"array<{_SPAN}>")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, terms`` for each row: personal data found by pattern, and the
     words that disclose it, as spans. Both are empty where there is nothing."""
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", "text", personal_spans(F.col("text")).alias("base"))
-    contexts = F.transform("base", lambda s: F.struct(
-        s["value"].alias("entity"), s["start"].alias("start"), s["end"].alias("end"),
-        F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("left"),
-        F.substring(text, s["end"] + 1, F.lit(CONTEXT)).alias("right")))
-    spans = store(found.select("doc_id", "base", contexts.alias("contexts")), "personal_data")
-    terms = disclosing_terms(docs, spans.where(F.size("base") > 0))
-    return spans.select("doc_id", "base").join(terms, "doc_id", "left").select(
-        "doc_id", "base", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>")).alias("terms"))
+    return _with_spans(docs.select("doc_id", "text")).select("row.doc_id", "base", "terms")
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
@@ -134,12 +145,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data and disclosing words in ``text`` replaced. Rows
-    that share an id get the replacements of their own text's patterns."""
-    columns = docs.columns
-    terms = find_personal_data(docs).where(F.size("terms") > 0).select("doc_id", "terms").dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", "text", F.struct(*columns).alias("row")).join(terms, "doc_id", "left")
-    rows = rows.withColumn("spans", F.concat(personal_spans(F.col("text")), F.coalesce(
-        "terms", F.array().cast(f"array<{_SPAN}>"))))
-    clean = F.when(F.size("spans") > 0, replace_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return rows.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns])
+    """``docs`` with personal data and disclosing words in ``text`` replaced."""
+    rows = _with_spans(docs).select("row", F.concat("base", "terms").alias("spans"))
+    clean = F.when(F.size("spans") > 0, replace_spans(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+    return rows.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

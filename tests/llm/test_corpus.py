@@ -140,6 +140,18 @@ def test_personal_data_and_disclosing_words(spark):
     assert clean[10] is None and clean[11] == "" and clean[20] == "they wrote from home"
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    # made-up person and address
+    far = "they wrote from home " * 10
+    rows = [(i, f"Zanzibart {filler} jo@mail.example.com {far}and zanzibart") for i, filler in enumerate(
+        ["alpha", "gamma", "omega", "kappa"])]
+    rows += [(5, "Only Zanzibart, not Zanzibarts"), (None, "ZANZIBART")] + [(i, far) for i in range(20, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    assert clean[0] == f"[TERM] alpha [EMAIL] {far}and [TERM]"
+    assert clean[5] == "Only [TERM], not Zanzibarts" and clean[None] == "[TERM]" and clean[20] == far
+
+
 def test_repeated_passages_go_and_rows_stay(spark, docs, texts):
     passage = "\n".join(f"{i} a line that several documents hold in common" for i in range(8))
     rows = spark.createDataFrame([(0, f"own start\n{passage}\nown end"), (1, f"other start\n\n{passage}\nother end"), (2, None)],
