@@ -24,10 +24,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares most of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    """One document of each group that shares most of its five-word shingles.
+
+    Of rows that share id and text one stays. Rows without an id cannot be told
+    apart by it and all stay.
+    """
+    repeated = store(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"), "repeated_ids")
+    once = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    several = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    named = once.unionByName(several)
+    groups = near_duplicates.near_duplicate_groups(named)
     kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return named.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

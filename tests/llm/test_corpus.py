@@ -113,6 +113,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r.component_id for r in got] == label
 
 
+def test_near_duplicate_stage_keeps_rows_without_id_and_one_of_equal_rows(spark):
+    import corpus_pipeline
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, "no id"), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, text), (3, "another text"), (None, text), (None, "no id")], key=str)
+
+
 def test_many_different_near_copies_of_a_long_text_are_one_group(spark):
     rng = random.Random(4)
     text = [f"w{i}" for i in range(300)]
