@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (line_chunks, near_duplicates, packing, private_data, repetition, sentence_pieces,
-                           token_counts, token_files, toxicity, vector_graph)
+from shelfwise.llm import (line_chunks, near_duplicates, packing, private_data, repeated_strings, repetition,
+                           sentence_pieces, token_counts, token_files, toxicity, vector_graph)
 from shelfwise.session import new_run_dir
 from shelfwise.sources.feeds import table_path
 
@@ -17,6 +17,7 @@ TOKEN_LIMIT = 4096
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 NEIGHBOURS = 20
+REPEATED_BYTES = 400
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -104,3 +105,10 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = packing.cut_documents(read(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_LENGTH)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces, SEQUENCE_LENGTH)
+
+
+def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document once all strings of 400 bytes that occur twice are gone."""
+    cut = repeated_strings.remove_repeated_strings(read(spark, base_dir, "documents"), REPEATED_BYTES)
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                      "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
