@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (line_chunks, near_duplicates, packing, private_data, repeated_strings, repetition,
-                           sentence_pieces, token_counts, token_files, toxicity, vector_graph)
+from shelfwise.llm import (hard_negatives, line_chunks, near_duplicates, packing, private_data, repeated_strings,
+                           repetition, sentence_pieces, token_counts, token_files, toxicity, vector_graph, whitening)
 from shelfwise.session import new_run_dir
 from shelfwise.sources.feeds import table_path
 
@@ -112,3 +112,30 @@ def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> Da
     cut = repeated_strings.remove_repeated_strings(read(spark, base_dir, "documents"), REPEATED_BYTES)
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                       "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def finite(vector: Column) -> Column:
+    """A vector without null, infinite or undefined components; anything else becomes null."""
+    fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(fine, vector)
+
+
+def stepped(vector: Column, steps: int) -> Column:
+    """Each component in whole steps, ``steps`` to the unit, so that sums of products are exact."""
+    return F.transform(vector, lambda x: F.floor(steps * x.cast("double")).cast("bigint"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions in which embeddings differ most, in standard deviations."""
+    x = F.transform(stepped(finite(F.col("embedding")), 64), lambda step: step + 1_000_000)
+    rows = read(spark, base_dir, "embeddings").select("vec_id", x.alias("vector"))
+    return whitening.whiten(rows.where(F.col("vector").isNotNull())).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def hard_negative_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five best of its label, ten of other labels that come close."""
+    # one label in seven is moved on, so that labels and neighbourhoods differ
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, base_dir, "embeddings").select(
+        "vec_id", label.alias("label"), stepped(finite(F.col("embedding")), 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows.where(F.col("vector").isNotNull()), F.col("vec_id") % 100 == 0)
