@@ -9,12 +9,14 @@ run take its folder (``table_dir``, ``bronze_dir``, ``report_dir``, ``run_dir``)
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.plans import audits, entities, history, inventory, marketing, orders, products, reports, sales
 from shelfwise.plans.warehouse import Warehouse
-from shelfwise.session import new_run_dir
+from shelfwise.session import new_run_dir, store
 from shelfwise.sources import bronze
 from shelfwise.sources.feeds import read_listing
 from shelfwise.sources.tables import read_latest, write_next
@@ -31,6 +33,14 @@ def bronze_ingest_feeds(spark: SparkSession, base_dir: str, loaded_at: str = LOA
     return bronze.read_bronze(spark, bronze_dir)
 
 
+def bronze_from_json_folders(spark: SparkSession, folders: dict[str, str], loaded_at: str = LOADED_AT,
+                             batch_id: str = "batch-0001", bronze_dir: str | None = None) -> DataFrame:
+    """Bronze straight from one folder of JSON files per feed name, each line with its path, number and file time."""
+    bronze_dir = bronze_dir or new_run_dir(spark, "bronze")
+    bronze.ingest_json_folders(spark, folders, bronze_dir, loaded_at, batch_id)
+    return bronze.read_bronze(spark, bronze_dir, list(folders))
+
+
 feed_envelope_flatten = audits.feed_envelope_flatten
 bronze_batch_audit = audits.bronze_batch_audit
 record_version_audit = audits.record_version_audit
@@ -38,10 +48,18 @@ late_order_arrivals = audits.late_order_arrivals
 order_status_vocabulary = audits.order_status_vocabulary
 resent_order_audit = audits.resent_order_audit
 orphan_references = audits.orphan_references
-source_freshness = audits.source_freshness
 product_late_file_audit = products.product_late_file_audit
 
 
+def source_freshness(spark: SparkSession, base_dir: str, now: str = audits.FRESHNESS_NOW) -> DataFrame:
+    """Each feed's age against its limits. Feeds past the first limit are warned of; one past the second fails the run."""
+    freshness = audits.source_freshness(spark, base_dir, now)
+    late = audits.enforce_freshness(freshness)
+    if late:
+        warnings.warn(f"feeds without recent files: {', '.join(sorted(late))}", stacklevel=2)
+    return freshness
+
+
 def feed_quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusable feed lines with the reason, written to a quarantine table."""
     path = f"{new_run_dir(spark, 'quarantine')}/bad_lines"
@@ -232,8 +250,27 @@ snapshot_stores = _snapshot("stores")
 snapshot_suppliers = _snapshot("suppliers")
 
 
-def snapshot_replay_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.replay_customer_history(read_listing(spark, base_dir, "customers"))
+def snapshot_replay_customers(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The customers' history from one run per file date, written to ``table_dir``.
+
+    Every run sees all files so far, so replaying them again after new files came
+    extends the stored history, and without new files leaves it as it is."""
+    table_dir = table_dir or new_run_dir(spark, "customer-history")
+    write_next(history.replay_customer_history(read_listing(spark, base_dir, "customers")), table_dir)
+    return read_latest(spark, table_dir)
+
+
+def product_listing_history(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                            until: str | None = None) -> DataFrame:
+    """Which products the dated snapshots listed when: a type-2 history that closes
+    products a snapshot no longer holds and reopens those that return. Snapshots
+    later than the history in ``table_dir``, up to ``until``, are merged into it."""
+    table_dir = table_dir or new_run_dir(spark, "product-listing")
+    before = read_latest(spark, table_dir)
+    after = history.extend_product_listing(before, read_listing(spark, base_dir, "products"), until)
+    if after is not before:
+        write_next(after, table_dir)
+    return read_latest(spark, table_dir).drop("last_run")
 
 
 # ----------------------------------------------------------------- data quality
@@ -326,6 +363,20 @@ def sales_by_region_category_month(spark: SparkSession, base_dir: str) -> DataFr
     return sales.sales_by_region_category_month(wh.silver_order_items, wh.silver_stores, wh.silver_products)
 
 
+def sold_vs_list_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ordered item's price against the list price in force on the order day."""
+    wh = Warehouse(spark, base_dir)
+    items = store(orders.kept_items(wh.order_records).select(
+        "order_id", "item_number", "product_id", "order_date", "sent_price"), "sold-prices")
+    return sales.sold_vs_list_price(items, wh.product_snapshots)
+
+
+def sales_by_loyalty_tier_at_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per month and the loyalty tier each customer held on the order day."""
+    versions = history.replay_customer_history(read_listing(spark, base_dir, "customers"), ("loyalty_tier",))
+    return sales.sales_by_loyalty_tier(Warehouse(spark, base_dir).purchase_flags, versions)
+
+
 def customer_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfwise.plans import analytics
     contacts = (entities.contact_validation(spark, base_dir)

@@ -17,6 +17,8 @@ All of it is joins on the key and unions, so a run is one shuffle by key.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,3 +122,41 @@ def replay_history(records: DataFrame, key: str, run_col: str, payload: list[str
     return events.select(
         key, "opened_run", "updated_at", F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(wv).alias("valid_to"), "rec.*").drop("position")
+
+
+def replay_snapshots(history: DataFrame | None, records: DataFrame, key: str, runs: list[date]) -> DataFrame:
+    """Merge full snapshots, one per date in ``runs`` (ascending), into a history in one pass.
+
+    ``records`` holds one row per key and ``run_date`` in which the key is listed,
+    with ``updated_at`` and payload columns. An open version whose key is missing from a
+    run is closed at midnight of its date and marked ``removed``; when the key
+    returns, it opens a new version whatever its time. While a key stays listed the
+    rules of this module hold. The result has ``opened_run`` (the run that opened a
+    version) and ``last_run`` (the last one merged) and is what merging the runs one
+    by one gives.
+    """
+    payload = [c for c in records.columns if c not in (key, "run_date", "updated_at")]
+    columns = [key, "opened_run", "updated_at", "valid_from", "valid_to", "removed", *payload]
+    number = F.array_position(F.lit(runs) if runs else F.array().cast("array<date>"), F.col("run_date")).cast("int")
+    rows = records.select(key, number.alias("run"), F.col("run_date").alias("opened_run"), "updated_at", *payload)
+    closed = None
+    if history is not None:  # versions still open stand as if listed in a run before the first
+        closed = history.where(F.col("valid_to").isNotNull() | F.col("removed")).select(*columns)
+        still = history.where(F.col("valid_to").isNull() & ~F.col("removed"))
+        rows = still.select(key, F.lit(0).alias("run"), "opened_run", "updated_at", *payload).unionByName(rows)
+
+    by_run = Window.partitionBy(key).orderBy("run")
+    rows = rows.withColumn("stay", F.col("run") - F.row_number().over(by_run))  # equal while a key stays listed
+    stay = Window.partitionBy(key, "stay")
+    before = stay.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.select("*", F.max("run").over(stay).alias("last"), F.row_number().over(stay.orderBy("run")).alias("nth"),
+                       F.max("updated_at").over(before).alias("newest"),
+                       F.first(F.col("updated_at").isNull()).over(before).alias("frozen"))
+    opened = seen.where((F.col("nth") == 1) | (~F.col("frozen") & (F.col("updated_at") > F.col("newest"))))
+    after = F.lead("updated_at").over(stay.orderBy("run"))
+    gone = (F.col("last") < len(runs)) & after.isNull()
+    missed = F.try_element_at(F.lit(runs) if runs else F.array().cast("array<date>"), F.col("last") + 1).cast("timestamp_ntz")
+    out = opened.select(key, "opened_run", "updated_at", F.col("updated_at").alias("valid_from"),
+                        F.coalesce(after, F.when(gone, missed)).alias("valid_to"), gone.alias("removed"), *payload)
+    merged = out if closed is None else closed.unionByName(out)
+    return merged.withColumn("last_run", F.lit(runs[-1] if runs else None).cast("date"))

@@ -138,9 +138,9 @@ def build_silver_campaigns(listing: DataFrame) -> DataFrame:
     start, end = parse_date(field(r, "start_date")), parse_date(field(r, "end_date"))
     return cur.select(
         "campaign_id",
-        title_clean(field(r, "campaign_name"), "&-").alias("campaign_name"),
-        title_clean(field(r, "campaign_type"), "&/-").alias("campaign_type"),
-        title_clean(field(r, "target_audience"), "&/-").alias("target_audience_segmentation"),
+        title_clean(field(r, "campaign_name"), "'&-").alias("campaign_name"),
+        title_clean(field(r, "campaign_type"), "'&/-").alias("campaign_type"),
+        title_clean(field(r, "target_audience"), "'&/-").alias("target_audience_segmentation"),
         start.alias("start_date"), end.alias("end_date"),
         parse_money(field(r, "budget")).alias("budget"),
         parse_money(field(r, "total_cost")).alias("total_cost"),
@@ -237,7 +237,7 @@ def build_silver_stores(listing: DataFrame, as_of: str = AS_OF) -> DataFrame:
         street.alias("street"), city.alias("city"), state.alias("state"), country.alias("country"),
         postal.alias("postal_code"), postal.isNull().alias("invalid_postal_code_flag"),
         join_labels(", ", street, city, state, code, country).alias("standardized_address"),
-        title_clean(field(r, "region"), "&/-").alias("region"),
+        title_clean(field(r, "region"), "'&/-").alias("region"),
         title_clean(field(r, "store_type"), "&/-").alias("store_type"),
         *store_measures(r, as_of),
         "last_modified_date", "file_modified", *LINE,

@@ -61,6 +61,7 @@ def order_item_rows(records: DataFrame) -> DataFrame:
         (F.col("item_pos") + 1).cast("int").alias("item_number"),
         clean_id(field(i, "product_id")).alias("product_id"),
         parse_whole(field(i, "quantity"), 0).alias("quantity"),
+        parse_money(field(i, "unit_price")).alias("sent_price"),
         parse_money(field(i, "unit_price"), 0).alias("unit_price"),
         parse_money(field(i, "cost_price"), 0).alias("cost_price"),
         parse_decimal(field(i, "discount_amount"), 18, 6, 0).alias("discount"),
@@ -193,16 +194,19 @@ def build_silver_orders(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
     )
 
 
-def build_silver_order_items(records: DataFrame) -> DataFrame:
+def kept_items(records: DataFrame) -> DataFrame:
     """One current row per (order_id, item_number): the item from the record with
     the latest order date (NULLs last), then greatest file, line, position.
     Items are matched by position, so an item dropped from a later version of
     an order survives from the earlier one."""
-    items = order_item_rows(records)
     order = [F.col("order_date").desc_nulls_last(), F.col("source_file").desc(),
              F.col("row_number").desc(), F.col("position").desc()]
-    kept = keep_first(items, ["order_id", "item_number"], order)
-    return kept.select(
+    return keep_first(order_item_rows(records), ["order_id", "item_number"], order)
+
+
+def build_silver_order_items(records: DataFrame) -> DataFrame:
+    """The current order items with their key and discount rate."""
+    return kept_items(records).select(
         surrogate_key(F.col("order_id"), F.col("item_number")).alias("order_item_key"),
         "order_id", "item_number", "customer_id", "store_id", "order_date", "order_status",
         "product_id", "quantity", "unit_price", "cost_price",

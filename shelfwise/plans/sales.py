@@ -1,11 +1,14 @@
 """Sales analyses over silver orders and items: customer cohorts, products
-bought together, and sales by region, category and month."""
+bought together, sales by region, category and month, sold against list prices,
+and sales by the loyalty tier that customers held at the time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.parse import SPACE_TAB
+from shelfwise.operators.asof import latest_on_or_before
 from shelfwise.plans.orders import sold_items
 from shelfwise.session import store
 
@@ -77,3 +80,47 @@ def sales_by_region_category_month(items: DataFrame, stores: DataFrame, products
         F.countDistinct("order_id").alias("orders"), F.sum("units").cast("bigint").alias("units"),
         F.sum("gross").cast("decimal(38,2)").alias("gross_amount"), F.sum("cost").cast("decimal(38,2)").alias("cost_amount"))
     return cube
+
+
+def sold_vs_list_price(items: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each ordered item's price against the product's list price on the order day.
+
+    ``items`` are current order items with ``sent_price`` (null if unreadable),
+    ``snapshots`` the dated product records. The list price is that of the latest
+    snapshot with a price dated on or before the order, so later prices never
+    change a row. Items without one are listed with nulls.
+    """
+    prices = snapshots.where(F.col("unit_price").isNotNull()).select(
+        "product_id", F.col("snapshot_date").alias("list_date"), F.col("unit_price").alias("list_price"))
+    sold = items.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "order_id", "item_number", "product_id", "order_date", F.col("sent_price").alias("sold_price"))
+    return latest_on_or_before(sold, prices, "product_id", "order_date", "list_date").select(
+        "order_id", "item_number", "product_id", "order_date", "sold_price", "list_date", "list_price",
+        (F.col("sold_price") - F.col("list_price")).alias("price_difference"))
+
+
+def sales_by_loyalty_tier(flags: DataFrame, versions: DataFrame) -> DataFrame:
+    """Orders, customers and amounts per month and the tier held on the order day.
+
+    ``flags`` are orders with ``customer_id, order_day, total_amount``; ``versions``
+    a type-2 customer history with ``loyalty_tier``. Orders are summed per customer
+    and day first, so a customer with very many orders meets its versions once a
+    day. Where versions overlap, the one that began last counts. A null tier is a
+    group of its own: no customer, no version in force, or a version without tier.
+    """
+    daily = flags.where(F.col("order_day").isNotNull()).groupBy("customer_id", "order_day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount"))
+    held = versions.select(
+        F.btrim("customer_id", F.lit(SPACE_TAB)).alias("holder"), "valid_from", "valid_to",
+        F.struct("valid_from", "source_file", "row_number").alias("rank"), F.upper(F.trim("loyalty_tier")).alias("tier"))
+    in_force = ((F.col("customer_id") == F.col("holder"))
+                & (F.col("valid_from").isNull() | (F.col("valid_from").cast("date") <= F.col("order_day")))
+                & (F.col("valid_to").isNull() | (F.col("valid_to").cast("date") > F.col("order_day"))))
+    tiered = daily.join(held, in_force, "left").groupBy("customer_id", "order_day").agg(
+        F.first("orders").alias("orders"), F.first("amount").alias("amount"), F.max_by("tier", "rank").alias("tier"))
+    month, tier = F.trunc("order_day", "month").alias("sales_month"), F.when(F.col("tier") != "", F.col("tier"))
+    # one row per customer first, so that counting customers needs no distinct
+    return tiered.groupBy(month, tier.alias("loyalty_tier"), "customer_id").agg(
+        F.sum("orders").alias("orders"), F.sum("amount").alias("amount")).groupBy("sales_month", "loyalty_tier").agg(
+        F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"),
+        F.sum("amount").cast("decimal(38,2)").alias("gross_amount"))

@@ -49,3 +49,21 @@ def test_stream_reads_a_listing_stored_as_a_folder(spark, tmp_path):
     stream.writeStream.format("memory").queryName("folder_rows").option(
         "checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
     assert spark.table("folder_rows").count() == 40
+
+
+def test_campaign_names_keep_apostrophes(spark):
+    from shelfwise.plans.entities import build_silver_campaigns
+    rows = [("c.json", 1, "2024-04-01", json.dumps({"campaigns_data": [{
+        "campaign_id": "C1", "campaign_name": " mother's day & MORE! ", "campaign_type": "in-store/online", "target_audience": "kids' toys"}]}))]
+    got = build_silver_campaigns(listing(spark, rows)).first()
+    assert (got.campaign_name, got.campaign_type, got.target_audience_segmentation) == (
+        "Mother's Day & More", "In-Store/Online", "Kids' Toys")
+
+
+def test_late_orders_in_every_date_shape(spark, tmp_path):
+    from shelfwise.plans.audits import late_order_arrivals
+    dates = ["2024-04-02", "04/02/2024", "04/02/2024 10:30", "02-Apr-2024", "2024-04-02T10:30:00", 1712053800, "1712053800", "April 2"]
+    rows = [("o.json", 1, "2024-04-05", json.dumps({"orders_data": [{"order_id": str(i), "order_date": d} for i, d in enumerate(dates)]}))]
+    listing(spark, rows).write.parquet(str(tmp_path / "order_feed.parquet"))
+    got = late_order_arrivals(spark, str(tmp_path)).collect()
+    assert sorted((r.order_id, r.delay_days) for r in got) == [(str(i), 3) for i in range(6)]

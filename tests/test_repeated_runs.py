@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from conftest import listing
 
 from shelfwise import jobs
@@ -54,6 +55,26 @@ def test_product_history_takes_only_new_files(spark, tmp_path):
     assert rows(jobs.silver_product_history(spark, full, "2024-05-17", table)) == loaded
 
 
+def test_customer_history_grows_with_new_files_only(spark, tmp_path):
+    files = [(f"c{day}.json", f"2024-05-0{day}", [{"customer_id": "C1", "last_modified_date": f"2024-04-0{day}"}]) for day in (1, 2, 3)]
+    start = write_feed(spark, tmp_path / "start", "customers", "customer_feed", files[:2])
+    full = write_feed(spark, tmp_path / "full", "customers", "customer_feed", files)
+    run = lambda folder: sorted(str(r.opened_run) for r in jobs.snapshot_replay_customers(spark, folder, str(tmp_path / "h")).collect())
+    assert run(start) == run(start) == ["2024-05-01", "2024-05-02"]
+    assert run(full) == ["2024-05-01", "2024-05-02", "2024-05-03"]
+
+
+def test_old_feeds_warn_and_then_fail_the_run(spark, tmp_path):
+    from shelfwise.sources.feeds import FEEDS
+    for name, feed in FEEDS.items():
+        write_feed(spark, tmp_path, name, feed.table, [("f.json", "2024-05-01 00:00:00", [])])
+    with pytest.warns(UserWarning, match="orders"):
+        rows = jobs.source_freshness(spark, str(tmp_path), "2024-05-03 00:00:00").collect()
+    assert {r.feed for r in rows if r.status == "pass"} == {"products"}
+    with pytest.raises(RuntimeError, match="stale feeds"):
+        jobs.source_freshness(spark, str(tmp_path), "2025-05-03 00:00:00")
+
+
 def test_stream_restart_takes_up_where_it_stopped(spark, tiny, tmp_path):
     run = str(tmp_path / "run")
     once = jobs.stream_daily_units_sold(spark, tiny, run)
