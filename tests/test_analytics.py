@@ -70,6 +70,20 @@ def test_forecast_beats_trailing_mean(spark, small):
         F.avg(F.abs(F.col("y") - F.col("b"))).alias("base_mae")).first()
     assert fc.where("forecast_units < 0").count() == 0
     assert r.mae <= r.base_mae
+    assert fc.where("forecast_units > 0").count() > 0.9 * fc.count()
+
+
+def test_forecast_weighs_the_whole_history_by_age(spark):
+    import datetime as dt
+    start = dt.date(2024, 8, 31)
+    day = lambda age: start - dt.timedelta(age)
+    rows = [("p", "new", day(1), 4), ("p", "old", day(29), 4), ("p", "old", start, 99), ("p", "returned", day(3), 0),
+            ("p", "steady", day(1), 1), ("p", "steady", day(29), 3), ("p", "steady", day(57), 2)]
+    units = spark.createDataFrame(rows, "product_id string, store_id string, order_date date, sold_quantity long")
+    got = {r.store_id: r.forecast_units for r in analytics.demand_forecast(units).collect()}
+    day_weight = 1 - 0.5 ** (1 / 28)
+    want = {"new": 4 * day_weight, "old": 2 * day_weight, "steady": 2 * day_weight * (1 + 0.5 + 0.25)}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
 def test_risk_model_beats_stock_rule(spark, small):
@@ -82,3 +96,28 @@ def test_risk_model_beats_stock_rule(spark, small):
     model_auc = analytics.roc_auc(j, "risk_score", "label")
     rule_auc = analytics.roc_auc(j, "below", "label")
     assert model_auc >= rule_auc
+
+
+def test_uplift_is_near_zero_without_an_effect_and_found_with_one(spark):
+    import datetime as dt
+    import random
+    rng, rows = random.Random(5), []
+    for customer in range(4000):  # made-up customers: some buy often, and any order may carry a campaign
+        often = rng.choice([1, 2, 6])
+        for _ in range(often * 3):
+            day = dt.date(2024, 5, 1) + dt.timedelta(rng.randrange(60))
+            campaign = rng.choice([None, None, "NONE", "MORE"])
+            amount = rng.uniform(20, 60) * (1.5 if campaign == "MORE" else 1)
+            rows.append((f"o{len(rows)}", f"c{customer}", campaign, day, amount))
+    rows += [(f"w{i}", "walk-in", None, dt.date(2024, 5, 1) + dt.timedelta(i % 60), 50.0) for i in range(3000)]
+    rows += [("x", None, "NONE", dt.date(2024, 6, 15), 1e6), ("y", "c1", "NONE", None, 1e6)]
+    flags = spark.createDataFrame(rows, "order_id string, customer_id string, campaign_id string, order_day date, total_amount double")
+    window = (dt.date(2024, 6, 10), dt.date(2024, 6, 24))
+    campaigns = spark.createDataFrame(
+        [("NONE", *window), ("MORE", *window), ("UNUSED", *window), (None, *window), ("BACKWARDS", *window[::-1])],
+        "campaign_id string, start_date date, end_date date").withColumns(
+        {"source_file": F.lit("f"), "row_number": F.monotonically_increasing_id()})
+    got = {r.campaign_id: r for r in analytics.campaign_uplift_estimate(flags, campaigns).collect()}
+    assert got.keys() == {"NONE", "MORE", "UNUSED"} and got["UNUSED"].campaign_customers == 0
+    assert abs(got["NONE"].uplift_pct) < 6 and got["MORE"].uplift_pct > 12
+    assert got["NONE"].matched_customers > 0.95 * got["NONE"].campaign_customers > 500
