@@ -35,20 +35,24 @@ def product_file_watermarks(listing: DataFrame) -> DataFrame:
 
     The load keeps rows dated strictly after the greatest date already loaded,
     and the first file is always taken. Because skipped files are never later
-    than the watermark, the watermark before a file equals the running
-    maximum date of all earlier files, so one ordered window over the (few)
-    file rows decides everything.
+    than the watermark, the watermark before a file equals the greatest date of
+    all earlier files: those of the same day of arrival, and those of earlier
+    days, of which one value a day is carried on.
     """
     files = (listing.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
-             .withColumn("snapshot_date", file_date(F.col("source_file"))))
-    w = Window.orderBy("file_modified", "source_file")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    first = F.row_number().over(w) == 1
-    wm = F.coalesce(F.max("snapshot_date").over(earlier), F.lit(FIRST_WATERMARK).cast("date"))
-    return (files.withColumn("watermark_before", wm)
-                 .withColumn("accepted", first | (F.col("snapshot_date").isNotNull()
-                                                  & (F.col("snapshot_date") > F.col("watermark_before"))))
-                 .select("source_file", "file_modified", "snapshot_date", "watermark_before", "accepted"))
+             .select("*", file_date(F.col("source_file")).alias("snapshot_date"), F.col("file_modified").cast("date").alias("arrived")))
+    per_day = files.groupBy("arrived").agg(F.max("snapshot_date").alias("newest"))
+    days = per_day.agg(F.array_sort(F.collect_list(F.struct("arrived", "newest"))).alias("days"))
+    before = lambda i: F.array_max(F.slice("days", F.lit(1), i)["newest"])
+    carried = days.select(F.explode(F.transform("days", lambda day, i: F.struct(
+        day["arrived"].alias("arrived"), before(i).alias("newest_before"), (i == 0).alias("first_day")))).alias("d")).select("d.*")
+    w = Window.partitionBy("arrived").orderBy("file_modified", "source_file")
+    same_day = F.max("snapshot_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.col("first_day") & (F.row_number().over(w) == 1)
+    wm = F.coalesce(F.greatest(same_day, "newest_before"), F.lit(FIRST_WATERMARK).cast("date"))
+    return (files.join(carried, "arrived").select("*", wm.alias("watermark_before"), first.alias("first"))
+            .withColumn("accepted", F.col("first") | F.coalesce(F.col("snapshot_date") > F.col("watermark_before"), F.lit(False)))
+            .select("source_file", "file_modified", "snapshot_date", "watermark_before", "accepted"))
 
 
 def product_late_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,27 @@ from test_repeated_runs import write_feed
 from shelfwise import jobs
 
 
+def test_watermarks_follow_arrival_over_days(spark):
+    from conftest import listing
+
+    from shelfwise.plans.products import product_file_watermarks
+    rng = random.Random(4)
+    for first_dated in (True, False):
+        files = []
+        for n in range(80):
+            arrived = f"2024-05-{rng.randint(1, 12):02d} {rng.randint(0, 3):02d}:00:00" if n else "2024-04-30 00:00:00"
+            dated = f"2024-04-{rng.randint(1, 30):02d}" if (n or first_dated) and rng.random() < 0.9 else "undated"
+            files.append((arrived, f"products_{n:03d}_{dated}.json", dated))
+        want, newest, nth = {}, "1900-01-01", 0
+        for arrived, name, dated in sorted(files):
+            known = dated != "undated"
+            taken = nth == 0 or (known and dated > newest)
+            want[name] = (newest, taken)
+            newest, nth = max(newest, dated) if taken and known else newest, nth + 1
+        got = product_file_watermarks(listing(spark, [(name, line, arrived, "") for arrived, name, _ in files for line in (1, 2)]))
+        assert {r.source_file: (str(r.watermark_before), r.accepted) for r in got.collect()} == want
+
+
 def by_loop(snapshots):
     """Versions as ``[id, opened run, time, valid to, removed]``, one run after the other."""
     versions, held = [], {}
