@@ -1,39 +1,38 @@
-"""Streaming ingest and incrementally maintained results."""
+"""Streaming ingest and incrementally maintained results.
+
+State is kept as logs to which every micro-batch adds its own changes, so what it
+writes follows its own size and not that of the state.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.dedup import keep_first
+from shelfwise.operators.dedup import keep_first, latest_first, null_first
+from shelfwise.operators.scd2 import replay_history, version_id
 from shelfwise.plans import history, marketing, orders
 from shelfwise.sources import bronze
 from shelfwise.sources.feeds import FEEDS, LISTING_SCHEMA
-from shelfwise.sources.tables import list_versions, merge_upsert, version_path
+from shelfwise.sources.tables import list_versions, version_path
 
 ITEM_KEYS = ["order_id", "item_number"]
-ITEM_ORDER = [F.col("order_date").desc_nulls_last(), F.col("source_file").desc(), F.col("row_number").desc(),
-              F.col("position").desc()]
-HEADER_ORDER = [F.col("order_datetime").desc_nulls_last(), F.col("source_file").desc(),
-                F.col("row_number").desc(), F.col("position").desc()]
-
-
-# ----------------------------------------------------------------- epoch-versioned state
-def read_before(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
-    """Newest complete version of a table older than ``version``."""
-    older = [v for v in list_versions(spark, table_dir) if v < version]
-    return spark.read.parquet(version_path(table_dir, older[-1])) if older else None
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> DataFrame:
-    path = version_path(table_dir, version)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+# ----------------------------------------------------------------- change logs
+def read_log(spark: SparkSession, log_dir: str, before: int | None = None) -> DataFrame | None:
+    """All rows that micro-batches (only those before ``before``) added to a log."""
+    parts = [version_path(log_dir, v) for v in list_versions(spark, log_dir) if before is None or v < before]
+    return spark.read.parquet(*parts) if parts else None
 
 
-def read_newest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = list_versions(spark, table_dir)
-    return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
+def add_to_log(rows: DataFrame, log_dir: str, version: int) -> DataFrame:
+    """Write what one micro-batch adds; a repeated micro-batch replaces its own part."""
+    path = version_path(log_dir, version)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def feed_stream(spark: SparkSession, base_dir: str, feed: str, max_files: int | None = None) -> DataFrame:
@@ -51,74 +50,69 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _null_safe(keys: list[str], left: str, right: str) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str], how: str) -> DataFrame:
-    return df.alias("l").join(keys_df.select(*keys).distinct().alias("r"), _null_safe(keys, "l", "r"), how)
-
-
 # ----------------------------------------------------------------- bronze
 def stream_bronze(spark: SparkSession, base_dir: str, bronze_dir: str, checkpoint_dir: str,
-                  feeds: list[str] | None = None) -> DataFrame:
-    """Ingest feed listings as streams; each micro-batch is merged into bronze
-    on (feed, file, line) and stamped with its own load time and batch id."""
-    for feed in feeds or list(FEEDS):
+                  feeds: list[str] | None = None, max_files: int | None = None) -> DataFrame:
+    """Ingest feed listings as streams. A micro-batch adds the lines that bronze
+    does not hold yet, stamped with its own load time and batch id."""
+    feeds = feeds or list(FEEDS)
+    for feed in feeds:
         table = f"{bronze_dir.rstrip('/')}/{FEEDS[feed].name}"
 
         def handler(batch: DataFrame, epoch: int, feed=feed, table=table) -> None:
-            stamped = bronze.stamp(batch, feed, "1970-01-01 00:00:00", f"{feed}-{epoch}").withColumn(
-                "loaded_at", F.current_timestamp())
-            prev = read_before(spark, table, epoch + 1)
-            merged = merge_upsert(prev, stamped.dropDuplicates(bronze.BRONZE_KEYS), bronze.BRONZE_KEYS)
-            write_version(merged, table, epoch + 1)
+            new = bronze.stamp(batch, feed, "1970-01-01 00:00:00", f"{feed}-{epoch}").withColumn(
+                "loaded_at", F.current_timestamp()).dropDuplicates(bronze.BRONZE_KEYS)
+            held = read_log(spark, table, epoch + 1)
+            if held is not None:
+                new = new.join(held.select(*bronze.BRONZE_KEYS), bronze.BRONZE_KEYS, "left_anti")
+            add_to_log(new.select(*bronze.BRONZE_COLUMNS), table, epoch + 1)
 
-        _run(feed_stream(spark, base_dir, feed), handler, f"{checkpoint_dir}/{FEEDS[feed].name}")
-    return bronze.read_bronze(spark, bronze_dir, feeds)
+        _run(feed_stream(spark, base_dir, feed, max_files), handler, f"{checkpoint_dir}/{FEEDS[feed].name}")
+    logs = [read_log(spark, f"{bronze_dir.rstrip('/')}/{FEEDS[feed].name}") for feed in feeds]
+    return reduce(DataFrame.unionByName, [log for log in logs if log is not None])
 
 
 # ----------------------------------------------------------------- units sold
-def _qualifying(items: DataFrame) -> DataFrame:
-    return items.where(F.lower("order_status").isin(*orders.COMPLETED_STATUSES) & F.col("product_id").isNotNull()
-                       & F.col("store_id").isNotNull() & F.col("order_date").isNotNull())
+GROUP = ["product_id", "store_id", "order_date"]
 
 
-GROUP = ["product_id", "store_id", "order_date"]
+def _known_versions(log: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of a log for the keys of a batch; null keys match each other."""
+    if log is None:
+        return batch.limit(0)
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    return log.alias("l").join(batch.select(*keys).distinct().alias("r"), same, "left_semi")
 
 
 def stream_daily_units(spark: SparkSession, base_dir: str, state_dir: str, checkpoint_dir: str,
                        max_files: int | None = None) -> DataFrame:
-    """Units sold per product, store and day kept current as order files stream
-    in. State keeps the chosen item per (order_id, item_number); a later
-    version replaces it exactly as the batch job chooses, and only the
-    (product, store, day) groups touched by a changed item are recomputed."""
-    items_dir, result_dir = f"{state_dir}/items", f"{state_dir}/daily_units"
+    """Units sold per product, store and day kept current as order files stream in.
+
+    A log holds the item versions that were the chosen one of their (order_id,
+    item_number) at some time. Where a micro-batch changes the choice, it takes the
+    old item's units back and adds the new one's. Both logs grow by no more than
+    the micro-batch brings; the result is the sum of all changes.
+    """
+    items_dir, change_dir = f"{state_dir}/items", f"{state_dir}/changes"
     cols = ["order_id", "item_number", "customer_id", "store_id", "order_date", "order_status", "product_id",
             "quantity", "source_file", "row_number", "position"]
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        cand = orders.order_item_rows(orders.order_records(batch)).select(*cols)
-        cand = keep_first(cand, ITEM_KEYS, ITEM_ORDER)
-        prev = read_before(spark, items_dir, epoch + 1)
-        old = _semi(prev, cand, ITEM_KEYS, "left_semi") if prev is not None else cand.limit(0)
-        best = keep_first(old.unionByName(cand), ITEM_KEYS, ITEM_ORDER)
-        rest = _semi(prev, cand, ITEM_KEYS, "left_anti") if prev is not None else None
-        state = best if rest is None else rest.unionByName(best)
-        state = write_version(state, items_dir, epoch + 1)
-        touched = _qualifying(old).select(*GROUP).unionByName(_qualifying(best).select(*GROUP)).distinct()
-        recomputed = (_semi(_qualifying(state), touched, GROUP, "left_semi").groupBy(*GROUP)
-                      .agg(F.sum("quantity").cast("bigint").alias("sold_quantity")))
-        prev_res = read_before(spark, result_dir, epoch + 1)
-        res = recomputed if prev_res is None else _semi(prev_res, touched, GROUP, "left_anti").unionByName(recomputed)
-        write_version(res, result_dir, epoch + 1)
+        new = keep_first(orders.order_item_rows(orders.order_records(batch)).select(*cols), ITEM_KEYS, latest_first("order_date"))
+        old = keep_first(_known_versions(read_log(spark, items_dir, epoch + 1), new, ITEM_KEYS), ITEM_KEYS, latest_first("order_date"))
+        both = old.withColumn("held", F.lit(True)).unionByName(new.withColumn("held", F.lit(False)))
+        best = keep_first(both, ITEM_KEYS, [*latest_first("order_date"), F.col("held").desc()])
+        chosen = add_to_log(best.where("not held").drop("held"), items_dir, epoch + 1)
+        replaced = _known_versions(old, chosen, ITEM_KEYS)
+        changes = orders.sold_items(chosen).select(*GROUP, F.lit(1).alias("items"), "quantity").unionByName(
+            orders.sold_items(replaced).select(*GROUP, F.lit(-1).alias("items"), (-F.col("quantity")).alias("quantity")))
+        add_to_log(changes.groupBy(*GROUP).agg(F.sum("items").alias("items"), F.sum("quantity").alias("quantity")),
+                   change_dir, epoch + 1)
 
     _run(feed_stream(spark, base_dir, "orders", max_files), handler, checkpoint_dir)
-    return read_newest(spark, result_dir)
+    total = read_log(spark, change_dir).groupBy(*GROUP).agg(
+        F.sum("items").alias("items"), F.sum("quantity").cast("bigint").alias("sold_quantity"))
+    return total.where("items > 0").drop("items")
 
 
 # ----------------------------------------------------------------- campaign daily sales
@@ -126,66 +120,53 @@ def stream_campaign_sales(spark: SparkSession, base_dir: str, campaigns: DataFra
                           checkpoint_dir: str, max_files: int | None = None) -> DataFrame:
     """Campaign-by-day influenced sales kept current as order files stream in.
 
-    State: the kept header per order id (latest order time, then greatest
-    file, line, position) and the item totals of every version seen, summed.
-    A micro-batch recomputes only the (campaign, day) sales it touches and
-    rewrites the results as campaign days left-joined to those sales.
+    One log holds the headers and amounts of all order versions. A micro-batch takes
+    back what its orders counted for before and adds what they count for now: the
+    items of every version, on the campaign and day of the latest one.
     """
-    head_dir, tot_dir = f"{state_dir}/headers", f"{state_dir}/totals"
-    sales_dir, result_dir = f"{state_dir}/sales", f"{state_dir}/results"
-    days = marketing.campaign_days(campaigns)
-    h_cols = ["order_id", "campaign_id", "order_datetime", "order_date", "source_file", "row_number", "position"]
+    order_dir, change_dir = f"{state_dir}/orders", f"{state_dir}/changes"
+    headers = ["order_id", "campaign_id", "order_datetime", "order_date", "source_file", "row_number", "position"]
+    group = ["campaign_id", "order_date"]
+
+    def counted(versions: DataFrame, sign: int) -> DataFrame:
+        amount = versions.groupBy("order_id").agg(F.sum("amount").alias("amount"))
+        kept = keep_first(versions.drop("amount"), ["order_id"], latest_first("order_datetime"))
+        return kept.join(amount, "order_id").select(*group, (sign * F.col("amount")).alias("sales"))
 
     def handler(batch: DataFrame, epoch: int) -> None:
         recs = orders.order_records(batch).where(F.col("order_id").isNotNull())
-        cand_h = keep_first(recs.select(*h_cols), ["order_id"], HEADER_ORDER)
-        items = orders.order_item_rows(recs)
-        cand_t = items.groupBy("order_id").agg(
-            F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("total_amount"))
-        prev_h = read_before(spark, head_dir, epoch + 1)
-        prev_t = read_before(spark, tot_dir, epoch + 1)
-        old_h = prev_h.join(cand_h.select("order_id"), "order_id", "left_semi") if prev_h is not None else None
-        best_h = keep_first(cand_h if old_h is None else old_h.unionByName(cand_h), ["order_id"], HEADER_ORDER)
-        heads = best_h if prev_h is None else prev_h.join(cand_h.select("order_id"), "order_id",
-                                                          "left_anti").unionByName(best_h)
-        heads = write_version(heads, head_dir, epoch + 1)
-        tots = cand_t if prev_t is None else (prev_t.unionByName(cand_t).groupBy("order_id")
-                                              .agg(F.sum("total_amount").cast("decimal(38,2)").alias("total_amount")))
-        tots = write_version(tots, tot_dir, epoch + 1)
-        grp = ["campaign_id", "order_date"]
-        touched = best_h.select(*grp)
-        if old_h is not None:
-            touched = touched.unionByName(old_h.select(*grp))
-        touched = touched.distinct()
-        affected = _semi(heads, touched, grp, "left_semi").join(tots, "order_id", "left")
-        recomputed = affected.groupBy(*grp).agg(F.sum("total_amount").cast("decimal(38,2)").alias("sales"))
-        prev_s = read_before(spark, sales_dir, epoch + 1)
-        sales = recomputed if prev_s is None else _semi(prev_s, touched, grp, "left_anti").unionByName(recomputed)
-        sales = write_version(sales, sales_dir, epoch + 1)
-        s = sales.withColumnRenamed("campaign_id", "s_campaign_id")
-        cond = F.col("campaign_id").eqNullSafe(F.col("s_campaign_id")) & (F.col("full_date") == F.col("order_date"))
-        result = days.join(s, cond, "left").select(
-            "campaign_id", "full_date", "date_key",
-            F.coalesce("sales", F.lit(0)).cast("decimal(38,2)").alias("total_sales_influenced"))
-        write_version(result, result_dir, epoch + 1)
+        amounts = orders.order_item_rows(recs).groupBy(*orders.LINEAGE).agg(
+            F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("amount"))
+        new = recs.select(*headers).join(amounts, list(orders.LINEAGE), "left")
+        new = new.select(*headers, F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"))
+        new = add_to_log(new, order_dir, epoch + 1)
+        old = _known_versions(read_log(spark, order_dir, epoch + 1), new, ["order_id"])
+        changes = counted(old, -1).unionByName(counted(old.unionByName(new), 1))
+        add_to_log(changes.groupBy(*group).agg(F.sum("sales").cast("decimal(38,2)").alias("sales")), change_dir, epoch + 1)
 
     _run(feed_stream(spark, base_dir, "orders", max_files), handler, checkpoint_dir)
-    return read_newest(spark, result_dir)
+    sales = read_log(spark, change_dir).groupBy(F.col("campaign_id").alias("sold_with"), "order_date").agg(F.sum("sales").alias("sales"))
+    same = F.col("campaign_id").eqNullSafe(F.col("sold_with")) & (F.col("full_date") == F.col("order_date"))
+    return marketing.campaign_days(campaigns).join(sales, same, "left").select(
+        "campaign_id", "full_date", "date_key", F.coalesce("sales", F.lit(0)).cast("decimal(38,2)").alias("total_sales_influenced"))
 
 
 # ----------------------------------------------------------------- customer history
 def stream_customer_history(spark: SparkSession, base_dir: str, state_dir: str, checkpoint_dir: str,
                             max_files: int | None = None) -> DataFrame:
-    """Customer type-2 history merged from each micro-batch of customer files:
-    the batch's latest record per key is compared with the open version."""
-    from shelfwise.operators.scd2 import scd2_merge
-    hist_dir = f"{state_dir}/customer_history"
+    """Customer type-2 history in which each micro-batch of customer files is one run.
+
+    A log holds of each micro-batch what can decide a key's history: its latest record
+    with a time, and one without. The history replays that log, so a record without a
+    time keeps its key from changing in all later micro-batches too.
+    """
+    log_dir = f"{state_dir}/customer_records"
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        current = history.latest_for_snapshot(history.snapshot_records(batch, "customers"), "customers")
-        prev = read_before(spark, hist_dir, epoch + 1)
-        nxt = scd2_merge(prev, current, "customer_id", None, close_missing=False)
-        write_version(nxt.select("customer_id", *history.SNAPSHOT_COLUMNS), hist_dir, epoch + 1)
+        recs = history.snapshot_records(batch, "customers").drop("file_modified").withColumn("untimed", F.col("updated_at").isNull())
+        deciding = keep_first(recs, ["customer_id", "untimed"], null_first("updated_at")).drop("untimed")
+        add_to_log(deciding.withColumn("run", F.lit(epoch).cast("bigint")), log_dir, epoch + 1)
 
     _run(feed_stream(spark, base_dir, "customers", max_files), handler, checkpoint_dir)
-    return read_newest(spark, hist_dir)
+    versions = replay_history(read_log(spark, log_dir), "customer_id", "run", ["raw_record"])
+    return versions.withColumn("version_id", version_id("customer_id")).select("customer_id", *history.SNAPSHOT_COLUMNS)
