@@ -276,7 +276,8 @@ def product_listing_history(spark: SparkSession, base_dir: str, table_dir: str |
 # ----------------------------------------------------------------- data quality
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfwise.plans import quality
-    return _stored(spark, "check_not_null", quality.check_not_null(Warehouse(spark, base_dir).tables()))
+    wh = Warehouse(spark, base_dir)
+    return _stored(spark, "check_not_null", quality.check_not_null(wh.tables(), wh.null_counts))
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,7 +303,7 @@ def run_quality_checks(wh: Warehouse, report_dir: str, run_id: str, checked_at:
     from shelfwise.plans import quality
     tables = wh.tables()
     results = quality.quality_results(
-        run_id, checked_at, quality.check_not_null(tables), quality.check_unique(tables),
+        run_id, checked_at, quality.check_not_null(tables, wh.null_counts), quality.check_unique(tables),
         quality.check_relationships(tables), audits.source_freshness(wh.spark, wh.base_dir, now))
     previous = read_latest(wh.spark, report_dir)
     report = results if previous is None else previous.unionByName(results)

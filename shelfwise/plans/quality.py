@@ -59,10 +59,23 @@ def _status(col: str):
     return F.when(F.col(col) == 0, "pass").otherwise("fail")
 
 
-def check_not_null(tables: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:
-    """Rows where the column is NULL, per check; each table is read once."""
-    frames = []
-    for model in dict.fromkeys(m for m, _ in checks):
+def not_null_columns(model: str) -> list[str]:
+    """Columns of a table that are declared not null."""
+    return [c for m, c in NOT_NULL_CHECKS if m == model]
+
+
+def check_not_null(tables: dict[str, DataFrame], null_counts: dict[str, dict[str, int]] | None = None,
+                   checks=NOT_NULL_CHECKS) -> DataFrame:
+    """Rows where the column is NULL, per check.
+
+    ``null_counts`` holds counts per table and column made while the table was
+    written; only tables without them are read, once each.
+    """
+    null_counts = null_counts or {}
+    known = [(m, c, null_counts[m][c]) for m, c in checks if m in null_counts]
+    spark = next(iter(tables.values())).sparkSession
+    frames = [spark.createDataFrame(known, "model string, column_name string, failing_rows bigint")] if known else []
+    for model in dict.fromkeys(m for m, _ in checks if m not in null_counts):
         columns = [c for m, c in checks if m == model]
         counts = tables[model].agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns])
         rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failing_rows")) for c in columns])

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.plans import entities, gold, inventory, marketing, orders, products, reports
+from shelfwise.plans import entities, gold, inventory, marketing, orders, products, quality, reports
 from shelfwise.plans.calendar import build_dim_date
 from shelfwise.session import new_run_dir
 from shelfwise.sources.feeds import read_listing
@@ -29,6 +30,7 @@ class Warehouse:
         self.store = store
         self.run_dir = run_dir or new_run_dir(spark, "warehouse")
         self.written: list[str] = []
+        self.null_counts: dict[str, dict[str, int]] = {}
 
     # ------------------------------------------------------------ plumbing
     def listing(self, feed: str) -> DataFrame:
@@ -38,7 +40,13 @@ class Warehouse:
         if not self.store:
             return df
         path = f"{self.run_dir}/{name}"
+        declared = quality.not_null_columns(name)
+        if declared:  # counted by the tasks that write the rows, so checks need not read them again
+            seen = Observation()
+            df = df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in declared])
         df.write.mode("overwrite").parquet(path)
+        if declared:
+            self.null_counts[name] = seen.get
         self.written.append(name)
         return self.spark.read.parquet(path)
 

@@ -1,0 +1,14 @@
+"""Not-null checks from counts made while writing."""
+
+from shelfwise.plans import quality
+from shelfwise.plans.warehouse import Warehouse
+
+
+def test_counts_made_while_writing_equal_counts_of_the_tables(spark, odd):
+    wh = Warehouse(spark, odd)
+    tables = wh.tables()
+    assert set(tables) - set(wh.null_counts) == {"dim_date"}  # the only table that is not written
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    counted = rows(quality.check_not_null(tables, wh.null_counts))
+    assert counted == rows(quality.check_not_null(tables)) and len(counted) == 38
+    assert any(r[2] for r in counted)
