@@ -191,6 +191,14 @@ def test_passages_inside_lines_and_of_few_short_lines_go(spark):
             assert r.text.split() == f"Own start {r.doc_id // 2} 1. Own end {r.doc_id // 2} 1.".split()
 
 
+def test_repeated_lines_leave_one_and_odd_column_names_stay(spark):
+    text = "A start of its own.\n" + "the same short line\n" * 30 + "An end of its own."
+    rows = spark.createDataFrame([(1, text, 5, 6)], "doc_id long, text string, `a.b` int, runs int")
+    got = line_chunks.remove_repeated_passages(rows).collect()[0]
+    assert got.text == "A start of its own.\nthe same short line\nAn end of its own."
+    assert got.removed_chunks == 29 and got["a.b"] == 5 and got["runs"] == 6
+
+
 def test_quality_rules(spark):
     clean = " ".join(f"word{i}" for i in range(50))
     rows = spark.createDataFrame([(0, clean, "x"), (1, "too short", "x"), (2, "again and again " * 30, "x"), (3, None, "x"),
