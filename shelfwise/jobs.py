@@ -347,6 +347,22 @@ def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customer_lifetime_summary(Warehouse(spark, base_dir).purchase_flags)
 
 
+def customer_rfm_scores(spark: SparkSession, base_dir: str, as_of: str = orders.AS_OF) -> DataFrame:
+    """Every customer scored by recency, frequency and amount of their orders."""
+    return sales.customer_rfm_scores(customer_lifetime_summary(spark, base_dir), as_of)
+
+
+def sales_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each day's reported sales were revised as later files arrived."""
+    return sales.sales_restatements(Warehouse(spark, base_dir).order_records)
+
+
+def stock_ageing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock on hand by the day it was received, with its cost."""
+    wh = Warehouse(spark, base_dir)
+    return inventory.stock_ageing(wh.product_snapshots, wh.daily_units_sold)
+
+
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers of each first-purchase month who order again later, and their spend."""
     return sales.customer_cohort_retention(Warehouse(spark, base_dir).purchase_flags)

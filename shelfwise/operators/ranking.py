@@ -41,3 +41,18 @@ def global_ntile(df: DataFrame, order: list[Column], buckets: int, name: str = "
     big = r * (q + 1)
     bucket = F.when(i <= big, F.floor((i - 1) / (q + 1)) + 1).otherwise(r + F.floor((i - big - 1) / q) + 1)
     return j.withColumn(name, bucket.cast("int")).drop("__total", "global_rank")
+
+
+def rows_before(df: DataFrame, order: Column) -> DataFrame:
+    """``value, before``: each distinct value of ``order``'s column and how many rows of ``df`` come
+    before all that hold it. ``order`` is a column with a direction, such as ``F.col("x").asc_nulls_first()``,
+    over a column named ``value``."""
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    # stored, since the ranges are sampled anew whenever the split is repeated
+    ranged = store(counts.repartitionByRange(n_parts, order).withColumn("part", F.spark_partition_id()), "value_ranges")
+    sizes = ranged.groupBy("part").agg(F.sum("n").alias("size"))  # one row per range
+    earlier = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("earlier"))
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy(order))
+    return ranged.withColumn("upto", upto).join(F.broadcast(earlier), "part").select(
+        "value", (F.col("earlier") + F.col("upto") - F.col("n")).alias("before"))

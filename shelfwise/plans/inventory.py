@@ -74,3 +74,33 @@ def negative_purchase_exceptions(inventory: DataFrame) -> DataFrame:
     return inventory.where(F.col("purchased_quantity") < 0).select(
         "product_id", "store_id", "inventory_date", "beginning_stock", "sold_quantity", "ending_stock",
         "purchased_quantity", (-F.col("purchased_quantity")).alias("unexplained_loss"))
+
+
+def stock_ageing(snapshots: DataFrame, daily_units: DataFrame) -> DataFrame:
+    """When the stock on hand was received and what it cost, if units received first are sold first.
+
+    ``snapshots`` hold ``product_id, snapshot_date, stock_quantity, cost_price``, ``daily_units``
+    the units sold per product and day. Units received at a snapshot are the rise in stock since
+    the one before it plus what was sold since, at least 0; a product's first stock is received
+    as a whole. Snapshots without a stock figure are passed over, negative stock counts as 0.
+    """
+    sold = daily_units.groupBy("product_id", F.col("order_date").alias("day")).agg(F.sum("sold_quantity").alias("sold"))
+    known = snapshots.where(F.col("stock_quantity").isNotNull()).select(
+        "product_id", F.col("snapshot_date").alias("day"), F.greatest("stock_quantity", F.lit(0)).alias("stock"), "cost_price")
+    # a product has one row per day and kind at most
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    both = known.unionByName(sold, allowMissingColumns=True).withColumn("sold_so_far", F.coalesce(F.sum("sold").over(by_day), F.lit(0)))
+    rows = both.where(F.col("stock").isNotNull())
+    since = F.greatest(F.col("sold_so_far") - F.lag("sold_so_far").over(by_day), F.lit(0))
+    before = F.lag("stock").over(by_day)
+    received = F.when(before.isNull(), F.col("stock")).otherwise(F.greatest(F.col("stock") - before + since, F.lit(0)))
+    rows = rows.withColumn("received", received)
+    newest = Window.partitionBy("product_id").orderBy(F.col("day").desc())
+    later = F.sum("received").over(newest) - F.col("received")
+    rows = rows.select("*", F.first("stock").over(newest).alias("on_hand"), F.first("day").over(newest).alias("snapshot_date"),
+                       later.alias("later"))
+    left = F.least(F.col("received"), F.col("on_hand") - F.col("later")).cast("bigint")
+    return rows.withColumn("units_left", left).where("units_left > 0").select(
+        "product_id", F.col("day").alias("received_date"), "snapshot_date", F.datediff("snapshot_date", "day").alias("age_days"),
+        "units_left", F.col("cost_price").alias("unit_cost"),
+        (F.col("units_left") * F.col("cost_price")).cast("decimal(38,2)").alias("stock_value"))

@@ -94,6 +94,12 @@ def kept_headers(records: DataFrame) -> DataFrame:
     return keep_latest(records.drop("record"), "order_id", latest_first("order_datetime"))
 
 
+def record_totals(records: DataFrame) -> DataFrame:
+    """Every version of every order with the totals of its own items."""
+    sums = _item_sums(order_item_rows(records), list(LINEAGE))
+    return _zero_fill(records.drop("record").join(sums, list(LINEAGE), "left"))
+
+
 def headers_with_totals(records: DataFrame, all_versions: bool = True) -> DataFrame:
     """Kept headers joined to their item totals.
 

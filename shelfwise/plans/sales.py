@@ -1,6 +1,7 @@
 """Sales analyses over silver orders and items: customer cohorts, products
 bought together, sales by region, category and month, sold against list prices,
-and sales by the loyalty tier that customers held at the time."""
+sales by the loyalty tier that customers held at the time, customer scores and
+how reported sales were revised."""
 
 from __future__ import annotations
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parse import SPACE_TAB
 from shelfwise.operators.asof import latest_on_or_before
-from shelfwise.plans.orders import sold_items
+from shelfwise.operators.ranking import rows_before
+from shelfwise.plans.orders import record_totals, sold_items
 from shelfwise.session import store
 
 
@@ -124,3 +126,54 @@ def sales_by_loyalty_tier(flags: DataFrame, versions: DataFrame) -> DataFrame:
         F.sum("orders").alias("orders"), F.sum("amount").alias("amount")).groupBy("sales_month", "loyalty_tier").agg(
         F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"),
         F.sum("amount").cast("decimal(38,2)").alias("gross_amount"))
+
+
+def customer_rfm_scores(summary: DataFrame, as_of: str) -> DataFrame:
+    """How recently, how often and for how much each customer bought, scored from 1 (worst) to 5 (best).
+
+    ``summary`` has one row per customer: ``customer_id, last_order_day, orders, gross_amount``.
+    A score is one plus five times the share of customers who are strictly worse, rounded
+    down, so customers with equal values share it. Without an order day recency is worst of
+    all. Rows without a customer are left out.
+    """
+    customers = store(summary.where(F.col("customer_id").isNotNull())
+                      .select("customer_id", "last_order_day", "orders", "gross_amount"), "customers")
+    out = customers.crossJoin(F.broadcast(customers.agg(F.count(F.lit(1)).alias("total"))))  # one row
+    scores = {"recency_score": "last_order_day", "frequency_score": "orders", "monetary_score": "gross_amount"}
+    for score, measure in scores.items():
+        worse = rows_before(customers.select(F.col(measure).alias("value")), F.col("value").asc_nulls_first())
+        out = out.join(worse, F.col(measure).eqNullSafe(F.col("value"))).withColumn(
+            score, (F.floor(5 * F.col("before") / F.col("total")) + 1).cast("int")).drop("value", "before")
+    return out.select("customer_id", F.datediff(F.lit(as_of).cast("date"), "last_order_day").alias("recency_days"),
+                      "orders", "gross_amount", *scores, F.concat(*scores).alias("rfm"))
+
+
+def sales_restatements(records: DataFrame) -> DataFrame:
+    """How each order day's number of orders and gross amount changed from one report day to the next.
+
+    ``records`` are all versions of all orders. On each day a file arrived, an order's best
+    version so far counts; where a later file brings a better one, the old version's amount
+    leaves its order day and the new one's joins its own. So every version is read once,
+    however many report days there are.
+    """
+    no_id = F.col("order_id").isNull()
+    # orders without an id are told apart by their line, of which the last record counts
+    line = F.when(no_id, F.struct("source_file", "row_number"))
+    version = F.struct(F.when(no_id, F.col("position")), "order_datetime", "source_file", "row_number", "position",
+                       F.col("order_date").alias("day"), F.col("total_amount").alias("amount"))
+    arrived = record_totals(records).groupBy("order_id", line.alias("line"), F.col("file_modified").cast("date").alias(
+        "report_day")).agg(F.max(version).alias("version"))
+    order = Window.partitionBy("order_id", "line").orderBy("report_day")
+    best = arrived.withColumn("new", F.max("version").over(order)).withColumn("old", F.lag("new").over(order))
+    moved = best.where(F.col("old").isNull() | (F.col("old") != F.col("new")))
+    step = lambda side, sign: F.struct(F.col(side)["day"].alias("order_day"), F.lit(sign).alias("orders"),
+                                       (sign * F.col(side)["amount"]).cast("decimal(38,2)").alias("amount"))
+    steps = F.when(F.col("old").isNull(), F.array(step("new", 1))).otherwise(F.array(step("new", 1), step("old", -1)))
+    daily = moved.select("report_day", F.inline(steps)).groupBy("order_day", "report_day").agg(
+        F.sum("orders").alias("orders_change"), F.sum("amount").cast("decimal(38,2)").alias("gross_change"))
+    # at most one row per report day in each window
+    upto = Window.partitionBy("order_day").orderBy("report_day")
+    return daily.where("orders_change != 0 or gross_change != 0").select(
+        "order_day", "report_day", F.datediff("report_day", "order_day").alias("days_after"),
+        F.sum("orders_change").over(upto).alias("orders"),
+        F.sum("gross_change").over(upto).cast("decimal(38,2)").alias("gross_amount"), "orders_change", "gross_change")
