@@ -1,9 +1,10 @@
 """Removal of passages that repeat across or within documents.
 
 Texts are cut after line feeds and sentence ends. The pieces' hashes choose where chunks
-begin: at every long piece, at every other short one and wherever a piece repeats the one
-before it. The choice depends only on what stands there, so a repeated passage is cut alike wherever it stands, whatever comes before it. A
-passage of n short pieces and no long one holds no such place in one of 2^n cases and stays.
+begin: at every long piece, at about half of the short ones and wherever a piece repeats the
+one before it. The choice depends only on what stands there, so a repeated passage is cut
+alike wherever it stands. A passage of n short pieces and no long one holds no such place in
+one of 2^n cases, and then stays unless its surroundings repeat too.
 
 Chunks that occur again are matched by hash, together with what begins the next chunk. A
 passage seldom ends where a chunk does, so from each beginning that several different

@@ -47,6 +47,11 @@ class MergeTable:
             if len(piece) == 1:
                 self.points[ord(piece)] = i
         self.splits = not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
+        # Where pieces of markers alone are the last to be formed, all with one rank, a long run of markers
+        # becomes the longest of them over and over, from the left: so many markers more are one token more.
+        runs = [i for i, piece in enumerate(pieces) if len(piece) > 1 and not piece.strip(MARKER)]
+        last = bool(runs) and all(self.rank[i] == self.rank[self.size - 1] for i in runs)
+        self.period = max(len(pieces[i]) for i in runs) if last else 0
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each two neighbours form, or none."""
@@ -70,6 +75,13 @@ class MergeTable:
     def count(self, words: list[str]) -> np.ndarray:
         """Tokens of each pre-token (markers written as spaces)."""
         n = len(words)
+        whole = np.zeros(n, np.int64)
+        if self.period:
+            words, least = list(words), " " * 4 * self.period
+            for i, word in enumerate(words):
+                if word.startswith(least):
+                    whole[i] = (len(word) - len(word.lstrip(" "))) // self.period - 3
+                    words[i] = word[whole[i] * self.period:]
         points = np.frombuffer("".join(words).replace(" ", MARKER).encode("utf-32-le", "surrogatepass"), "<u4")
         owner = np.repeat(np.arange(n), np.fromiter(map(len, words), np.int64, n))
         symbols = self.points[points]
@@ -105,7 +117,7 @@ class MergeTable:
             keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
             symbols, owner = symbols[keep], owner[keep]
-        return counts
+        return counts + whole
 
 
 class TokenCounter:

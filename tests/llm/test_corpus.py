@@ -47,6 +47,12 @@ def test_token_counts_match_the_library(docs, texts):
     assert [r.n for r in got] == list(map(len, library(texts)[0]))
 
 
+def test_long_runs_of_spaces_are_counted_as_the_library_does():
+    made = [start + " " * n + end for n in (*range(1, 150), 1000, 1_000_000)
+            for start, end in (("", ""), ("a", "the b"), ("", "\u00e9\n"))]
+    assert token_counts.counter(PIECES).count(made) == list(map(len, library(made)[0]))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_give_back_the_ids(spark, docs, texts, tmp_path, name):
     from tokenizers import Tokenizer
