@@ -76,3 +76,10 @@ def test_daily_units_matches_brute_force(spark, small):
                 and r.order_date:
             want[(r.product_id, r.store_id, r.order_date)] += r.quantity
     assert got == dict(want)
+
+
+def test_sums_of_orders_are_not_broadcast(spark):
+    recs = orders.order_records(listing(spark, [("orders/a.json", 1, "2024-04-02 23:00:00", order_line())]))
+    for all_versions in (True, False):
+        plan = orders.headers_with_totals(recs, all_versions)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
