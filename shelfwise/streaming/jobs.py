@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.dedup import keep_first, latest_first, null_first
+from shelfwise.operators.envelope import shuffled
 from shelfwise.operators.scd2 import replay_history, version_id
 from shelfwise.plans import history, marketing, orders
 from shelfwise.sources import bronze
@@ -137,7 +138,7 @@ def stream_campaign_sales(spark: SparkSession, base_dir: str, campaigns: DataFra
         recs = orders.order_records(batch).where(F.col("order_id").isNotNull())
         amounts = orders.order_item_rows(recs).groupBy(*orders.LINEAGE).agg(
             F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("amount"))
-        new = recs.select(*headers).join(amounts, list(orders.LINEAGE), "left")
+        new = recs.select(*headers).join(shuffled(amounts), list(orders.LINEAGE), "left")
         new = new.select(*headers, F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"))
         new = add_to_log(new, order_dir, epoch + 1)
         old = _known_versions(read_log(spark, order_dir, epoch + 1), new, ["order_id"])
