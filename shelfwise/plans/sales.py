@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parse import SPACE_TAB
 from shelfwise.operators.asof import latest_on_or_before
+from shelfwise.operators.envelope import shuffled
 from shelfwise.operators.ranking import rows_before
 from shelfwise.plans.orders import record_totals, sold_items
 from shelfwise.session import store
@@ -118,7 +119,7 @@ def sales_by_loyalty_tier(flags: DataFrame, versions: DataFrame) -> DataFrame:
     in_force = ((F.col("customer_id") == F.col("holder"))
                 & (F.col("valid_from").isNull() | (F.col("valid_from").cast("date") <= F.col("order_day")))
                 & (F.col("valid_to").isNull() | (F.col("valid_to").cast("date") > F.col("order_day"))))
-    tiered = daily.join(held, in_force, "left").groupBy("customer_id", "order_day").agg(
+    tiered = daily.join(shuffled(held), in_force, "left").groupBy("customer_id", "order_day").agg(
         F.first("orders").alias("orders"), F.first("amount").alias("amount"), F.max_by("tier", "rank").alias("tier"))
     month, tier = F.trunc("order_day", "month").alias("sales_month"), F.when(F.col("tier") != "", F.col("tier"))
     # one row per customer first, so that counting customers needs no distinct

@@ -1,9 +1,11 @@
 """Joins whose sides grow with the feeds shuffle them and broadcast none. All rows are made up."""
 
+import datetime as dt
+
 from conftest import listing
 from test_orders import order_line
 
-from shelfwise.plans import orders
+from shelfwise.plans import orders, sales
 
 
 def plan(df):
@@ -13,3 +15,10 @@ def plan(df):
 def test_totals_of_order_versions(spark):
     lines = listing(spark, [("orders/a.json", 1, "2024-04-02 23:00:00", order_line())])
     assert "Broadcast" not in plan(orders.record_totals(orders.order_records(lines)))
+
+
+def test_customers_tiers(spark):
+    flags = spark.createDataFrame([("c", dt.date(2024, 5, 1), 1)], "customer_id string, order_day date, total_amount int")
+    versions = spark.createDataFrame([("c", None, None, "f", 1, "gold")], "customer_id string, valid_from timestamp_ntz,"
+                                     " valid_to timestamp_ntz, source_file string, row_number long, loyalty_tier string")
+    assert "Broadcast" not in plan(sales.sales_by_loyalty_tier(flags, versions))
