@@ -83,3 +83,10 @@ def test_sums_of_orders_are_not_broadcast(spark):
     for all_versions in (True, False):
         plan = orders.headers_with_totals(recs, all_versions)._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_input_splits_are_not_sorted(spark):
+    recs = orders.order_records(listing(spark, [("orders/a.json", 1, "2024-04-02 23:00:00", order_line())]))
+    for kept in (orders.kept_headers(recs), orders.kept_items(recs)):
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Sort " not in plan.split("Exchange")[1]
