@@ -5,7 +5,7 @@ import datetime as dt
 from conftest import listing
 from test_orders import order_line
 
-from shelfwise.plans import orders, sales
+from shelfwise.plans import analytics, orders, sales
 
 
 def plan(df):
@@ -22,3 +22,8 @@ def test_customers_tiers(spark):
     versions = spark.createDataFrame([("c", None, None, "f", 1, "gold")], "customer_id string, valid_from timestamp_ntz,"
                                      " valid_to timestamp_ntz, source_file string, row_number long, loyalty_tier string")
     assert "Broadcast" not in plan(sales.sales_by_loyalty_tier(flags, versions))
+
+
+def test_customers_with_shared_contacts(spark):
+    contacts = spark.createDataFrame([("a", "x", None), ("b", "x", "1")], "id string, email string, phone string")
+    assert "Broadcast" not in plan(analytics.resolve_entities(contacts))
