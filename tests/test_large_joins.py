@@ -5,7 +5,7 @@ import datetime as dt
 from conftest import listing
 from test_orders import order_line
 
-from shelfwise.plans import analytics, orders, sales
+from shelfwise.plans import analytics, inventory, orders, sales
 
 
 def plan(df):
@@ -27,3 +27,16 @@ def test_customers_tiers(spark):
 def test_customers_with_shared_contacts(spark):
     contacts = spark.createDataFrame([("a", "x", None), ("b", "x", "1")], "id string, email string, phone string")
     assert "Broadcast" not in plan(analytics.resolve_entities(contacts))
+
+
+def test_stock_is_not_shuffled_once_stores_are_paired(spark):
+    day = dt.date(2024, 5, 1)
+    snapshots = spark.createDataFrame([("p", day, 5, 2, 3, "u"), ("p", dt.date(2024, 5, 3), 4, 2, 3, "u")],
+                                      "product_id string, snapshot_date date, stock_quantity long, reorder_level long, cost_price int, supplier_id string")
+    items = spark.createDataFrame([("p", "s", day, "completed", 2), ("p", "s", day, "Delivered", 1), ("p", "t", day, "shipped", 4)],
+                                  "product_id string, store_id string, order_date date, order_status string, quantity long")
+    stock = inventory.build_silver_inventory(snapshots, items)
+    assert "Exchange" not in plan(stock).split("SortMergeJoin")[0] and "inventory_date" not in "".join(
+        line for line in plan(stock).splitlines() if "Exchange" in line)
+    assert {(r.store_id, r.inventory_date.day, r.sold_quantity) for r in stock.collect()} == {
+        ("s", 1, 3), ("s", 3, 0), ("t", 1, 0), ("t", 3, 0)}
