@@ -40,3 +40,11 @@ def test_stock_is_not_shuffled_once_stores_are_paired(spark):
         line for line in plan(stock).splitlines() if "Exchange" in line)
     assert {(r.store_id, r.inventory_date.day, r.sold_quantity) for r in stock.collect()} == {
         ("s", 1, 3), ("s", 3, 0), ("t", 1, 0), ("t", 3, 0)}
+
+
+def test_risk_fit_reads_stored_rows(spark):
+    rows = [("p", s, dt.date(2024, 7, 1) + dt.timedelta(14 * i), 9 - i - s, 10 - i - s, 1, 14, 6) for s in range(3) for i in range(6)]
+    stock = spark.createDataFrame(rows, "product_id string, store_id int, inventory_date date, ending_stock long,"
+                                        " beginning_stock long, sold_quantity long, snapshot_gap_days int, reorder_level long")
+    scored = analytics.stockout_risk_model(stock)
+    assert "Window" not in plan(scored) and scored.count() == 6
