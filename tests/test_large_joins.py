@@ -5,6 +5,7 @@ import datetime as dt
 from conftest import listing
 from test_orders import order_line
 
+from shelfwise.operators import components
 from shelfwise.plans import analytics, inventory, orders, sales
 
 
@@ -48,3 +49,8 @@ def test_risk_fit_reads_stored_rows(spark):
                                         " beginning_stock long, sold_quantity long, snapshot_gap_days int, reorder_level long")
     scored = analytics.stockout_risk_model(stock)
     assert "Window" not in plan(scored) and scored.count() == 6
+
+
+def test_linked_nodes(spark):
+    links = spark.createDataFrame([("b", "a"), ("c", "b")], "node string, other string")
+    assert "Broadcast" not in plan(components._with_least(links))
