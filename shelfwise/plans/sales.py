@@ -5,7 +5,7 @@ how reported sales were revised."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parse import SPACE_TAB
@@ -74,15 +74,30 @@ def sales_by_region_category_month(items: DataFrame, stores: DataFrame, products
             .join(stores.where(F.col("store_id").isNotNull()).select("store_id", "region"), "store_id", "left")
             .join(products.where(F.col("product_id").isNotNull()).select("product_id", "category"), "product_id", "left"))
     levels = ["region", "category", "sales_month"]
-    # one row per order and group, so that the eight levels start from fewer rows
-    per_order = sold.groupBy("region", "category", F.trunc("order_date", "month").alias("sales_month"), "order_id").agg(
+    # one row per order and group, collected to one row per order: an order's groups are few
+    parts = sold.groupBy("region", "category", F.trunc("order_date", "month").alias("sales_month"), "order_id").agg(
         F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("gross"),
         F.sum(F.col("quantity") * F.col("cost_price")).alias("cost"))
-    cube = per_order.cube(*levels).agg(
+    orders = parts.groupBy("order_id").agg(F.collect_list(F.struct(*levels, "units", "gross", "cost")).alias("parts"))
+
+    def first_of_order(part: Column, at: Column, kept: list[str]) -> Column:
+        """1 for the first part of an order with its values in the ``kept`` columns, so that sums count orders."""
+        values = lambda x: F.struct(F.lit(0), *(x[c] for c in kept))
+        first = F.array_position(F.transform("parts", values), values(part)) == at + 1
+        return (F.col("order_id").isNotNull() & first).cast("int")
+
+    # by grouping id, whose bits are set for the columns summed over
+    kept = [[c for k, c in enumerate(levels) if not summed >> (2 - k) & 1] for summed in range(8)]
+    marked = F.transform("parts", lambda part, at: F.struct(
+        *(part[c].alias(c) for c in (*levels, "units", "gross", "cost")),
+        *(first_of_order(part, at, columns).alias(f"orders_{summed}") for summed, columns in enumerate(kept))))
+    sums = ["units", "gross", "cost", *(f"orders_{summed}" for summed in range(8))]
+    groups = orders.select("order_id", F.inline(marked)).groupBy(*levels).agg(*(F.sum(c).alias(c) for c in sums))
+    return groups.cube(*levels).agg(
         *((F.grouping(c) == 1).alias(flag) for c, flag in zip(levels, ("all_regions", "all_categories", "all_months"))),
-        F.countDistinct("order_id").alias("orders"), F.sum("units").cast("bigint").alias("units"),
+        F.array(*(F.sum(f"orders_{summed}") for summed in range(8)))[F.grouping_id().cast("int")].alias("orders"),
+        F.sum("units").cast("bigint").alias("units"),
         F.sum("gross").cast("decimal(38,2)").alias("gross_amount"), F.sum("cost").cast("decimal(38,2)").alias("cost_amount"))
-    return cube
 
 
 def sold_vs_list_price(items: DataFrame, snapshots: DataFrame) -> DataFrame:

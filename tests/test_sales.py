@@ -44,3 +44,13 @@ def test_sales_subtotals_keep_null_groups_apart(spark):
         (None, None, False, True): (1, 1, 3, 1), (None, "Toys", True, False): (2, 3, 9, 3),
         (None, None, True, False): (1, 1, 10, 1), (None, None, True, True): (2, 4, 19, 4)}
     assert len(found) == 16
+
+
+def test_subtotals_do_not_repeat_orders(spark):
+    items = spark.createDataFrame([], "order_id string, product_id string, store_id string, order_date date, order_status string,"
+                                      " quantity long, unit_price decimal(18,2), cost_price decimal(18,2)")
+    stores, products = (spark.createDataFrame([], s) for s in ("store_id string, region string", "product_id string, category string"))
+    cube = sales.sales_by_region_category_month(items, stores, products)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert all("order_id" not in line for line in expanded) and cube.count() == 0
