@@ -64,6 +64,16 @@ def test_token_files_give_back_the_ids(spark, docs, texts, tmp_path, name):
     assert [r.start for r in got] == [0, *np.cumsum([len(x) for x in want])[:-1].tolist()]
 
 
+def test_numbers_of_many_documents_are_packed_together():
+    sizes = np.array([1, 4, 0, 7, 2, 3])
+    values = np.array([0, 255, 256, 65_535, 65_536, 2**24 - 1, 2**24, 2**32 - 1, *range(250, 259)], np.uint32)
+    control, data = token_files.pack_numbers(values, sizes)
+    assert [len(x) for x in control.to_pylist()] == [1, 1, 0, 2, 1, 1]
+    assert data[0].as_py() == b"\0" and data[1].as_py() == b"\xff\0\1\xff\xff\0\0\1"
+    assert token_files.unpack_numbers(control, data, sizes).tolist() == values.tolist()
+    assert token_files.unpack_numbers(control[3:4], data[3:4], sizes[3:4]).tolist() == values[5:12].tolist()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_encoded_together_match_the_library(name):
     from shelfwise.llm.word_tokens import WordEncoder
